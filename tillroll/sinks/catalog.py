@@ -1,18 +1,17 @@
 """Catalog sinks: databases, managed, partitioned, external and Hive text tables.
 
 Every save replaces the table. With an in-memory catalog a fresh session does
-not know tables saved by an earlier one while their folders still exist; a
-managed save then has to write into the existing, non-empty location, which
-Spark allows only with its legacy CTAS switch, set here for the save alone.
+not know tables saved by an earlier session while their folders still exist,
+and Spark refuses to create a managed table over such a folder. The save then
+replaces the folder's content with an overwrite write and registers the table
+over it, so a rerun in a fresh session leaves the same rows, never doubled.
+With a persistent metastore the table is known and is simply overwritten.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
-
-_NON_EMPTY_CTAS = "spark.sql.legacy.allowNonEmptyLocationInCTAS"
+from pyspark.errors import PySparkException
 
 
 def quote_name(name: str) -> str:
@@ -24,19 +23,6 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-@contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """``CREATE DATABASE IF NOT EXISTS``, optionally at an explicit location."""
     sql = f"CREATE DATABASE IF NOT EXISTS {quote_name(name)}"
@@ -45,21 +31,50 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(sql)
 
 
-def save_managed_table(df: DataFrame, name: str, fmt: str = "parquet",
-                       compression: str | None = None,
-                       partition_by: list[str] | None = None) -> DataFrame:
-    """Save ``df`` as a managed table, replacing an existing one; return the table."""
-    spark = df.sparkSession
+def managed_location(spark: SparkSession, name: str) -> str:
+    """Folder a managed table ``name`` (``table`` or ``db.table``) gets in its database."""
+    parts = name.split(".")
+    db = parts[0] if len(parts) > 1 else spark.catalog.currentDatabase()
+    return f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{parts[-1].lower()}"
+
+
+def _writer(df: DataFrame, fmt: str, compression: str | None, partition_by: list[str] | None,
+            options: dict[str, str] | None = None):
     writer = df.write.mode("overwrite").format(fmt)
     if compression:
         writer = writer.option("compression", compression)
+    if options:
+        writer = writer.options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    with _session_conf(spark, _NON_EMPTY_CTAS, "true"):
-        writer.saveAsTable(name)
+    return writer
+
+
+def _save_as_table(df: DataFrame, name: str, fmt: str, compression: str | None,
+                   partition_by: list[str] | None, options: dict[str, str] | None = None) -> DataFrame:
+    spark = df.sparkSession
+    try:
+        _writer(df, fmt, compression, partition_by, options).saveAsTable(name)
+    except PySparkException as err:
+        if "LOCATION_ALREADY_EXISTS" not in str(err):
+            raise
+        # The folder is this table's own location, left by an earlier session.
+        location = managed_location(spark, name)
+        _writer(df, fmt, compression, partition_by, options).save(location)
+        columns = [c for c in df.columns if c not in (partition_by or [])] + list(partition_by or [])
+        schema = df.select(*columns).schema
+        spark.catalog.createTable(name, path=location, source=fmt, schema=schema, **(options or {}))
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def save_managed_table(df: DataFrame, name: str, fmt: str = "parquet",
+                       compression: str | None = None,
+                       partition_by: list[str] | None = None) -> DataFrame:
+    """Save ``df`` as a managed table, replacing an existing one; return the table."""
+    return _save_as_table(df, name, fmt, compression, partition_by)
+
+
 def save_external_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
                         compression: str = "snappy") -> DataFrame:
     """Save ``df`` as an external table whose files live at ``path``; return the table.
@@ -70,6 +85,7 @@ def save_external_table(df: DataFrame, name: str, path: str, fmt: str = "parquet
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
     (df.write.mode("overwrite").format(fmt).option("compression", compression)
      .option("path", path).saveAsTable(name))
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
@@ -91,11 +107,7 @@ def save_text_table(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
     if hive_support(spark):
-        writer = df.write.mode("overwrite").format("hive").option("fileFormat", "textfile")
-    else:
-        writer = (df.write.mode("overwrite").format("csv").option("sep", HIVE_FIELD_SEP)
-                  .option("quote", '"').option("escape", '"')
-                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
-    with _session_conf(spark, _NON_EMPTY_CTAS, "true"):
-        writer.saveAsTable(name)
-    return spark.table(name)
+        return _save_as_table(df, name, "hive", None, None, {"fileFormat": "textfile"})
+    return _save_as_table(df, name, "csv", None, None, {
+        "sep": HIVE_FIELD_SEP, "quote": '"', "escape": '"', "nullValue": "\\N",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})

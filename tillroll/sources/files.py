@@ -12,10 +12,12 @@ from pyspark.errors import AnalysisException
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # CSV dialect shared by the delimited readers and writers: RFC 4180 quoting
-# (a quote inside a quoted field is doubled), values kept byte for byte.
+# (a quote inside a quoted field is doubled), values kept byte for byte, and
+# null written as \N so that it stays apart from an empty string.
 CSV_DIALECT = {
     "quote": '"',
     "escape": '"',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
