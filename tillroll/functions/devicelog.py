@@ -55,7 +55,8 @@ def short_line_reason(fields: Column) -> Column:
     return F.when(F.size(fields) < 3, F.concat(F.lit("fewer than 3 fields: "), F.size(fields).cast("string")))
 
 
-def _logged_at(text: Column) -> Column:
+def logged_at_of(text: Column) -> Column:
+    """``yyyy-MM-dd:HH:mm:ss`` text as a ``timestamp_ntz``; null unless it has exactly that shape and is valid."""
     shaped = text.rlike(r"^\d{4}-\d{2}-\d{2}:\d{2}:\d{2}:\d{2}$")
     return F.when(shaped, F.concat(text.substr(1, 10), F.lit(" "), text.substr(12, 8)).try_cast("timestamp_ntz"))
 
@@ -68,7 +69,7 @@ def _flag(text: Column) -> Column:
 def typed_values(fields: Column) -> dict[str, Column]:
     """The fourteen typed values of a parsed line, by name (null where a field does not convert)."""
     values = {
-        "logged_at": _logged_at(F.get(fields, 0)),
+        "logged_at": logged_at_of(F.get(fields, 0)),
         "model": F.get(fields, 1),
         "device_id": F.get(fields, 2),
     }
