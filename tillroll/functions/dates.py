@@ -8,7 +8,6 @@ with whole-day arithmetic, so a UTC midnight never shifts to another day.
 from __future__ import annotations
 
 import calendar
-import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ def datetime_of(text: Column) -> Column:
 
 def epoch_millis(text: Column) -> Column:
     """Milliseconds from 1970-01-01 00:00:00 to the stored date-time, both read as UTC."""
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MILLISECOND", epoch, datetime_of(text))
 
 

@@ -9,13 +9,25 @@ Sources are read with declared schemas; codecs are always named explicitly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.plans import retail
+from tillroll.session import work_dir
 from tillroll.sinks.files import write_files, write_json, write_text
 from tillroll.sources.files import read_avro, read_delimited, read_delimited_text
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session checkpoint folder, keeping its partitions and order.
+
+    Used where a job both writes a result and returns it, so the plan is not
+    run twice; the checkpoint is a reliable copy that survives executor loss.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _customers_tsv(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, schemas.CUSTOMERS, sep="\t")
 
@@ -101,7 +113,7 @@ def monthly_status_counts(spark: SparkSession, orders: DataFrame, out: str,
 def frequent_customers(spark: SparkSession, customers: DataFrame, orders: DataFrame, out: str,
                        pattern: str = "M%", more_than: int = 5) -> DataFrame:
     """Busiest matching customers, written as one gzip file of ``fname|lname|count`` lines in order."""
-    result = retail.frequent_customers(customers, orders, pattern, more_than)
+    result = materialized(retail.frequent_customers(customers, orders, pattern, more_than))
     write_text(retail.pipe_lines(result), out, "gzip", single_file=True)
     return result
 
@@ -155,7 +167,7 @@ def top_products_by_revenue(spark: SparkSession, categories: DataFrame, products
                             order_items: DataFrame, out: str, category: str = "Accessories",
                             n: int = 5) -> DataFrame:
     """Top products of a category name, written as ``category|product|revenue`` lines in rank order."""
-    result = retail.top_products_by_revenue(categories, products, order_items, category, n)
+    result = materialized(retail.top_products_by_revenue(categories, products, order_items, category, n))
     write_text(retail.pipe_lines(result), out, "none", single_file=True)
     return result
 
@@ -172,6 +184,6 @@ def order_lines_enriched(spark: SparkSession, orders: DataFrame, order_items: Da
 
 def order_sku_lines_from_items(spark: SparkSession, order_items: DataFrame, out: str) -> DataFrame:
     """Each order's items as an order-to-SKU-list line; the lines are written as text."""
-    lines = retail.order_sku_lines_from_items(order_items)
-    write_text(lines.select("value"), out, "none")
-    return lines
+    write_text(retail.order_sku_lines_from_items(order_items).select("value"), out, "none")
+    back = spark.read.text(out)
+    return back.select(F.split("value", " ", 2)[0].cast("bigint").alias("order_id"), "value")

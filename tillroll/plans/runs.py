@@ -231,15 +231,15 @@ def _sku_pairs(spark, tables, job):
 
 
 def run_regroup_order_skus(spark, tables):
-    lines = order_skus.regroup_order_skus(_sku_pairs(spark, tables, "regroup_order_skus"))
-    write_text(lines, job_output(spark, tables, "regroup_order_skus", "lines"), "none")
-    return lines
+    out = job_output(spark, tables, "regroup_order_skus", "lines")
+    write_text(order_skus.regroup_order_skus(_sku_pairs(spark, tables, "regroup_order_skus")), out, "none")
+    return spark.read.text(out)
 
 
 def run_invert_order_skus(spark, tables):
-    lines = order_skus.invert_order_skus(_sku_pairs(spark, tables, "invert_order_skus"))
-    write_text(lines, job_output(spark, tables, "invert_order_skus", "lines"), "none")
-    return lines
+    out = job_output(spark, tables, "invert_order_skus", "lines")
+    write_text(order_skus.invert_order_skus(_sku_pairs(spark, tables, "invert_order_skus")), out, "none")
+    return spark.read.text(out)
 
 
 def run_sku_order_counts(spark, tables):
