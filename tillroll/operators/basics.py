@@ -15,11 +15,17 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 def one_row_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Collapse re-delivered copies: rows that share ``key`` are identical, keep one.
 
-    Spark plans this as a hash aggregate with a map-side partial step, so each
-    task ships at most one row per key.
+    Because copies are whole-row identical, removing duplicate rows (of the
+    columns the caller kept, which include ``key``) keeps exactly one row per
+    key. Spark plans this as a hash aggregate on all columns with a map-side
+    partial step; ``dropDuplicates(key)`` would instead need a sort-based
+    aggregate whenever a kept column is a string.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not in {df.columns}")
+    return df.distinct()
 
 
 def measured_bytes(df: DataFrame) -> tuple[int, int]:
