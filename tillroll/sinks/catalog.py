@@ -82,7 +82,6 @@ def save_external_table(df: DataFrame, name: str, path: str, fmt: str = "parquet
     Dropping the table later leaves the files at ``path`` in place.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
     (df.write.mode("overwrite").format(fmt).option("compression", compression)
      .option("path", path).saveAsTable(name))
     spark.catalog.refreshTable(name)
@@ -105,7 +104,6 @@ def save_text_table(df: DataFrame, name: str) -> DataFrame:
     separator, which reads back with the stored column types.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
     if hive_support(spark):
         return _save_as_table(df, name, "hive", None, None, {"fileFormat": "textfile"})
     return _save_as_table(df, name, "csv", None, None, {

@@ -28,14 +28,22 @@ def read_table_file(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
-                   multiline: bool = True) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, schema: StructType | None, sep: str = ",",
+                   multiline: bool = True, infer_schema: bool = False) -> DataFrame:
     """A headerless delimited export read by position with a declared schema.
 
     ``multiline`` allows quoted fields to hold line breaks; each file is then
     read whole by one task, so large exports should be many files.
+    ``infer_schema`` (with no schema) makes Spark guess the types in an extra
+    pass over the data; it turns text such as zip code ``00725`` into a number,
+    so jobs declare their schemas instead.
     """
-    return (spark.read.schema(schema).options(**CSV_DIALECT)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif infer_schema:
+        reader = reader.option("inferSchema", "true")
+    return (reader.options(**CSV_DIALECT)
             .option("sep", sep).option("header", "false").option("multiLine", str(multiline).lower())
             .option("mode", "PERMISSIVE").csv(path))
 
