@@ -131,3 +131,14 @@ def test_approximate_distinct_devices_within_tolerance(spark):
     exact = {m: len({d for mm, d in rows if mm == m}) for m in {"m0", "m1", "m2"}}
     for r in devices.approx_devices_per_model(df).collect():
         assert abs(r.approx_devices - exact[r.model]) <= max(2, 0.05 * exact[r.model])
+
+
+def test_large_orders_are_split_without_changing_pair_counts(spark):
+    rng = random.Random(9)
+    raw = ["1 " + ":".join(f"sku{i}" for i in range(60))]  # one order far above the split size
+    raw += [f"{rng.randint(2, 20)} " + ":".join(f"sku{rng.randint(0, 70)}" for _ in range(rng.randint(1, 6)))
+            for _ in range(80)]
+    pairs = order_skus.explode_order_skus(lines(spark, raw)).rows
+    split = {(r.sku_a, r.sku_b): r.orders for r in order_skus.sku_pair_counts(pairs, split_above=7).collect()}
+    whole = {(r.sku_a, r.sku_b): r.orders for r in order_skus.sku_pair_counts(pairs, split_above=10_000).collect()}
+    assert split == whole and len(whole) >= 60 * 59 // 2

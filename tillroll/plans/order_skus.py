@@ -70,19 +70,37 @@ def sku_order_counts(pairs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("listings"), F.countDistinct("order_id").alias("orders")))
 
 
-def sku_pair_counts(pairs: DataFrame) -> DataFrame:
+def sku_pair_counts(pairs: DataFrame, split_above: int = 2000) -> DataFrame:
     """Per unordered pair of different SKUs bought together: the number of orders holding both.
 
-    Each order's SKU set is made distinct first, then joined with itself on
-    the order id with ``sku_a < sku_b``; work is proportional to the pairs that
-    exist, and adaptive execution splits the partition of an unusually large
-    order across tasks.
+    Each order's SKU set is made distinct and joined with itself on the order
+    id with ``sku_a < sku_b``; the work is proportional to the pairs that exist.
+    An order whose set holds more than ``split_above`` SKUs is split: its SKUs
+    are hashed into ``b = ceil(size / split_above)`` buckets, each side is
+    repeated once per bucket of the other, and every pair of buckets is joined
+    on its own key, so one join key holds about ``split_above`` SKUs per side.
     """
     sets = listed_skus(pairs).select("order_id", "sku").distinct()
-    a = sets.select("order_id", F.col("sku").alias("sku_a"))
-    b = sets.select("order_id", F.col("sku").alias("sku_b"))
-    return (a.join(b, "order_id").where(F.col("sku_a") < F.col("sku_b"))
-            .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders")))
+    sizes = sets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    sized = sets.join(sizes, "order_id").withColumn(
+        "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(int(split_above)))).cast("int"))
+
+    normal = sized.where(F.col("_buckets") == 1).select("order_id", "sku")
+    a = normal.select("order_id", F.col("sku").alias("sku_a"))
+    b = normal.select("order_id", F.col("sku").alias("sku_b"))
+    plain = a.join(b, "order_id").where(F.col("sku_a") < F.col("sku_b")).select("order_id", "sku_a", "sku_b")
+
+    hot = sized.where(F.col("_buckets") > 1).withColumn(
+        "_bucket", F.pmod(F.xxhash64("sku"), F.col("_buckets")).cast("int"))
+    every_bucket = F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
+    hot_a = hot.select("order_id", F.col("sku").alias("sku_a"), F.col("_bucket").alias("_bucket_a"),
+                       every_bucket.alias("_bucket_b"))
+    hot_b = hot.select("order_id", F.col("sku").alias("sku_b"), F.col("_bucket").alias("_bucket_b"),
+                       every_bucket.alias("_bucket_a"))
+    split = (hot_a.join(hot_b, ["order_id", "_bucket_a", "_bucket_b"]).where(F.col("sku_a") < F.col("sku_b"))
+             .select("order_id", "sku_a", "sku_b"))
+
+    return (plain.unionByName(split).groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders")))
 
 
 def top_skus(pairs: DataFrame, n: int = 20) -> DataFrame:
