@@ -14,14 +14,15 @@ Conventions shared by every job here:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import (day_of, day_of_epoch_millis, iso_day, month_bounds_millis,
-                                      month_text)
+from tillroll.functions.dates import (day_of, day_of_epoch_millis, epoch_millis, iso_day,
+                                      month_bounds_millis, month_text)
 from tillroll.functions.money import cents, exact, exact_avg, exact_sum
 from tillroll.functions.text import join_fields
-from tillroll.operators import bounded_broadcast, max_of_smaller_ids, one_row_per_key, top_n_per_group
+from tillroll.operators import (bounded_broadcast, max_of_smaller_ids, number_range, one_row_per_key,
+                                sorted_joined, top_n_per_group)
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_fname", "customer_lname", "customer_email",
                     "customer_password", "customer_street", "customer_city", "customer_state",
@@ -157,7 +158,6 @@ def order_date_parts(orders: DataFrame) -> DataFrame:
 
 def orders_epoch(orders: DataFrame) -> DataFrame:
     """Orders with ``order_date`` as epoch milliseconds of the stored date-time read as UTC."""
-    from tillroll.functions.dates import epoch_millis
     return orders.select("order_id", epoch_millis(F.col("order_date")).alias("order_date"),
                          "order_customer_id", "order_status")
 
@@ -430,7 +430,6 @@ def orphan_order_items(order_items: DataFrame, orders: DataFrame, products: Data
 
 def order_sku_lines_from_items(order_items: DataFrame) -> DataFrame:
     """Each order's items as ``<order id> sku<product>:sku<product>...`` in item id order."""
-    from tillroll.operators.lists import number_range, sorted_joined
     items = items_once(order_items, "order_item_order_id", "order_item_product_id").withColumn(
         "sku", F.concat(F.lit("sku"), F.col("order_item_product_id").cast("string")))
     lists = sorted_joined(items, "order_item_order_id", "sku", ":", "skus", order="order_item_id",
@@ -465,3 +464,58 @@ def order_lines_enriched(orders: DataFrame, order_items: DataFrame, customers: D
                     F.col("order_item_quantity").alias("quantity"),
                     F.col("order_item_product_price").alias("product_price"),
                     F.col("order_item_subtotal").alias("subtotal")))
+
+
+# --------------------------------------------------------------------------
+# Pricing and purchase rhythm
+# --------------------------------------------------------------------------
+
+def product_price_drift(products: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per catalogue product with items: how many items sold at a unit price other than today's price.
+
+    One row per product_id of ``products`` with a non-null price and at least
+    one (distinct) order item: items, drifted_items (unit price differs from
+    the product's current price) and max_abs_difference (largest absolute
+    difference, exact, rounded half up to cents; 0 when none differ).
+    Items are compared per product before any aggregation, so the product
+    table is measured and broadcast when small and shuffled otherwise.
+    """
+    prices = bounded_broadcast(products.where(F.col("product_price").isNotNull())
+                               .select(F.col("product_id").alias("order_item_product_id"), "product_price"))
+    items = items_once(order_items, "order_item_product_id", "order_item_product_price")
+    diff = F.abs(exact("order_item_product_price") - exact("product_price"))
+    return (items.join(prices, "order_item_product_id")
+            .groupBy(F.col("order_item_product_id").alias("product_id"))
+            .agg(F.count(F.lit(1)).alias("items"),
+                 F.count(F.when(diff != 0, F.lit(1))).alias("drifted_items"),
+                 F.max(diff).alias("_max"))
+            .select("product_id", "items", "drifted_items", cents(F.col("_max")).alias("max_abs_difference")))
+
+
+def customer_order_gaps(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Purchase rhythm per existing customer: days between consecutive distinct order days.
+
+    One row per customer_id of ``customers`` with at least one dated order:
+    orders (distinct orders), order_days (distinct order dates), first and last
+    order date (``yyyy-MM-dd``), max_gap_days (longest wait between two
+    consecutive order days; null with a single day) and avg_gap_days (mean wait,
+    null with a single day). The window runs over distinct order days of one
+    customer, at most one row per calendar day, so a customer with a huge share
+    of all orders still gives a small window.
+    """
+    known = customers.select(F.col("customer_id").alias("order_customer_id"))
+    dated = (orders.select("order_customer_id", "order_id", day_of(F.col("order_date")).alias("day"))
+             .where(F.col("day").isNotNull())
+             .join(known, "order_customer_id", "left_semi"))
+    per_day = dated.groupBy("order_customer_id", "day").agg(F.countDistinct("order_id").alias("n"))
+    previous = F.lag("day").over(Window.partitionBy("order_customer_id").orderBy("day"))
+    gaps = per_day.withColumn("gap", F.datediff(F.col("day"), previous))
+    return (gaps.groupBy(F.col("order_customer_id").alias("customer_id"))
+            .agg(F.sum("n").alias("orders"), F.count(F.lit(1)).alias("order_days"),
+                 F.min("day").alias("_first"), F.max("day").alias("_last"), F.max("gap").alias("max_gap_days"))
+            .select("customer_id", "orders", "order_days",
+                    iso_day(F.col("_first")).alias("first_order_date"),
+                    iso_day(F.col("_last")).alias("last_order_date"),
+                    "max_gap_days",
+                    F.when(F.col("order_days") > 1,
+                           F.datediff("_last", "_first") / (F.col("order_days") - 1)).alias("avg_gap_days")))

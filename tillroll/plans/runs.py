@@ -314,3 +314,13 @@ def run_device_log_typed(spark, tables):
     _quarantine(spark, tables, "device_log_typed", parsed.quarantine)
     write_files(parsed.rows, f"{out}/typed", "parquet", "snappy")
     return spark.read.parquet(f"{out}/typed")
+
+
+# --- pricing and purchase rhythm ---------------------------------------------
+
+def run_product_price_drift(spark, tables):
+    return retail.product_price_drift(_t(spark, tables, "retail_products"), _t(spark, tables, "retail_order_items"))
+
+
+def run_customer_order_gaps(spark, tables):
+    return retail.customer_order_gaps(_t(spark, tables, "retail_customers"), _t(spark, tables, "retail_orders"))
