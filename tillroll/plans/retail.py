@@ -447,14 +447,16 @@ def order_lines_enriched(orders: DataFrame, order_items: DataFrame, customers: D
     """
     items = items_once(order_items, "order_item_order_id", "order_item_product_id", "order_item_quantity",
                        "order_item_product_price", "order_item_subtotal")
-    head = orders_once(orders, "order_date", "order_customer_id", "order_status").select(
-        F.col("order_id").alias("order_item_order_id"), day_of(F.col("order_date")).alias("order_date"),
-        "order_status", F.col("order_customer_id").alias("_customer_ref"))
+    # Customers meet orders (one row per order) before orders meet the larger item table,
+    # so item-level rows are shuffled by order id only.
+    custs = customers.select(F.col("customer_id").alias("_customer_ref"), "customer_id", "customer_state")
+    head = (orders_once(orders, "order_date", "order_customer_id", "order_status")
+            .select(F.col("order_id").alias("order_item_order_id"), day_of(F.col("order_date")).alias("order_date"),
+                    "order_status", F.col("order_customer_id").alias("_customer_ref"))
+            .join(custs, "_customer_ref", "left"))
     cats = _categories_small(categories, "category_id", "category_name")
     prods = products.select("product_id", "product_name", F.col("product_category_id").alias("_category_ref"))
-    custs = customers.select("customer_id", "customer_state")
     return (items.join(head, "order_item_order_id")
-            .join(custs, F.col("_customer_ref") == F.col("customer_id"), "left")
             .join(prods, F.col("order_item_product_id") == F.col("product_id"), "left")
             .join(cats, F.col("_category_ref") == F.col("category_id"), "left")
             .select("order_item_id", F.col("order_item_order_id").alias("order_id"), "order_date",
