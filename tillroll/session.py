@@ -32,6 +32,24 @@ def build_session(app_name: str = "tillroll", master: str | None = None,
     return spark
 
 
+def sized_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for jobs reading about ``input_bytes`` of compressed input.
+
+    Scans read ``partition_bytes`` per task, and shuffles start with enough
+    partitions for that size per reducer; adaptive execution then merges
+    small ones, so over-estimating is cheap while under-estimating spills.
+    For 100 TB of input this gives about 400,000 initial shuffle partitions.
+    """
+    partitions = max(8, -(-int(input_bytes) // int(partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder jobs may use for intermediate and default output data.
 
