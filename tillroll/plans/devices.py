@@ -48,7 +48,7 @@ def device_log_typed(lines: DataFrame, value: str = "value") -> Parsed:
 
 def brand_table(model_brands: DataFrame) -> DataFrame:
     """One brand per model code, measured and broadcast when small (it is a fixed lookup table)."""
-    unique = model_brands.groupBy("model_code").agg(F.min("brand").alias("brand"))
+    unique = model_brands.groupBy("model_code").agg(F.array_min(F.collect_set("brand")).alias("brand"))
     return bounded_broadcast(unique)
 
 

@@ -79,28 +79,22 @@ def sku_pair_counts(pairs: DataFrame, split_above: int = 2000) -> DataFrame:
     are hashed into ``b = ceil(size / split_above)`` buckets, each side is
     repeated once per bucket of the other, and every pair of buckets is joined
     on its own key, so one join key holds about ``split_above`` SKUs per side.
+    Ordinary orders have one bucket and are not repeated; both sides of the
+    single self-join come from the same shuffle.
     """
     sets = listed_skus(pairs).select("order_id", "sku").distinct()
     sizes = sets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    sized = sets.join(sizes, "order_id").withColumn(
-        "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(int(split_above)))).cast("int"))
-
-    normal = sized.where(F.col("_buckets") == 1).select("order_id", "sku")
-    a = normal.select("order_id", F.col("sku").alias("sku_a"))
-    b = normal.select("order_id", F.col("sku").alias("sku_b"))
-    plain = a.join(b, "order_id").where(F.col("sku_a") < F.col("sku_b")).select("order_id", "sku_a", "sku_b")
-
-    hot = sized.where(F.col("_buckets") > 1).withColumn(
-        "_bucket", F.pmod(F.xxhash64("sku"), F.col("_buckets")).cast("int"))
-    every_bucket = F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
-    hot_a = hot.select("order_id", F.col("sku").alias("sku_a"), F.col("_bucket").alias("_bucket_a"),
-                       every_bucket.alias("_bucket_b"))
-    hot_b = hot.select("order_id", F.col("sku").alias("sku_b"), F.col("_bucket").alias("_bucket_b"),
-                       every_bucket.alias("_bucket_a"))
-    split = (hot_a.join(hot_b, ["order_id", "_bucket_a", "_bucket_b"]).where(F.col("sku_a") < F.col("sku_b"))
-             .select("order_id", "sku_a", "sku_b"))
-
-    return (plain.unionByName(split).groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders")))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(int(split_above)))).cast("int")
+    sided = (sets.join(sizes, "order_id")
+             .select("order_id", "sku", buckets.alias("_buckets"))
+             .select("order_id", "sku", F.pmod(F.xxhash64("sku"), F.col("_buckets")).cast("int").alias("_own"),
+                     F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_other")))
+    a = sided.select("order_id", F.col("sku").alias("sku_a"), F.col("_own").alias("_bucket_a"),
+                     F.col("_other").alias("_bucket_b"))
+    b = sided.select("order_id", F.col("sku").alias("sku_b"), F.col("_own").alias("_bucket_b"),
+                     F.col("_other").alias("_bucket_a"))
+    return (a.join(b, ["order_id", "_bucket_a", "_bucket_b"]).where(F.col("sku_a") < F.col("sku_b"))
+            .groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders")))
 
 
 def top_skus(pairs: DataFrame, n: int = 20) -> DataFrame:
