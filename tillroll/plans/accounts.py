@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll import schemas
 from tillroll.functions.money import cents, exact_sum
@@ -52,25 +53,26 @@ def export_accounts_by_state(accounts: DataFrame, base: str, staging: str, quara
                              parallelism: int = 8) -> list[str]:
     """Write every state's accounts to its own folder ``<base>/<state>``, replacing each.
 
-    One distributed write partitions all accounts by state into ``staging``
-    (a folder of this run). Each state's folder is then filled from its own
-    staged partition, read with partition pruning, several states at a time.
-    Accounts whose state cannot name a folder go to ``quarantine``.
-    Returns the folders written.
+    One distributed pass writes all accounts to ``staging`` (a folder of this
+    run), partitioned by the folder they belong to; accounts whose state
+    cannot name a folder land in the null partition. The quarantine and each
+    state's folder are then filled from their own staged partition, read with
+    partition pruning, several states at a time. Returns the folders written.
     """
     spark = accounts.sparkSession
-    valid = plain_path_segment(F.col("state"))
-    tagged = accounts.select(*ACCOUNT_COLUMNS).withColumn("_ok", F.coalesce(valid, F.lit(False)))
-    write_files(tagged.where(~F.col("_ok")).drop("_ok"), quarantine, "parquet", "snappy")
-    write_files(tagged.where(F.col("_ok")).drop("_ok"), staging, "parquet", "snappy",
-                partition_by=["state"])
+    folder = F.when(F.coalesce(plain_path_segment(F.col("state")), F.lit(False)), F.col("state"))
+    write_files(accounts.select(*ACCOUNT_COLUMNS).withColumn("_folder", folder), staging, "parquet", "snappy",
+                partition_by=["_folder"])
 
-    staged = spark.read.schema(schemas.ACCOUNTS).parquet(staging)
-    # The folder names: one small row per distinct state, read from the staged partitions.
-    states = [r["state"] for r in staged.select("state").distinct().collect()]
+    staged_schema = StructType(schemas.ACCOUNTS.fields + [StructField("_folder", StringType(), True)])
+    staged = spark.read.schema(staged_schema).parquet(staging)
+    write_files(staged.where(F.col("_folder").isNull()).select(*ACCOUNT_COLUMNS), quarantine, "parquet", "snappy")
+    # The folder names: one small row per distinct valid state, from the staged partition directories.
+    states = [r["_folder"] for r in staged.select("_folder").where(F.col("_folder").isNotNull())
+              .distinct().collect()]
 
     def copy(state: str) -> str:
-        return export_accounts_in_state(staged.where(F.col("state") == F.lit(state)), base, state)
+        return export_accounts_in_state(staged.where(F.col("_folder") == F.lit(state)), base, state)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(copy, sorted(states)))

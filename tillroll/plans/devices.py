@@ -100,8 +100,10 @@ def device_metric_stats(typed: DataFrame) -> DataFrame:
 def device_last_seen(typed: DataFrame) -> DataFrame:
     """First and last log time, line count and the model at the last time, per device.
 
-    Only min / max / count style aggregates are used, so a device that writes
-    a large share of all lines is reduced inside each task before the shuffle.
+    All aggregates combine inside each task before the shuffle, so a device
+    that writes a large share of all lines ships one row per task. The model
+    at the last time (greatest text among ties) is the maximum of
+    ``(logged_at, model)``, which Spark computes with a sort-based aggregate.
     """
     latest = F.max(F.struct("logged_at", "model"))
     return (typed.groupBy("device_id")
