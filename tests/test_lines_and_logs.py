@@ -142,3 +142,17 @@ def test_large_orders_are_split_without_changing_pair_counts(spark):
     split = {(r.sku_a, r.sku_b): r.orders for r in order_skus.sku_pair_counts(pairs, split_above=7).collect()}
     whole = {(r.sku_a, r.sku_b): r.orders for r in order_skus.sku_pair_counts(pairs, split_above=10_000).collect()}
     assert split == whole and len(whole) >= 60 * 59 // 2
+
+
+def test_sessions_break_only_after_gaps_longer_than_the_limit(spark):
+    import datetime as dt
+    base = dt.datetime(2014, 3, 1, 10, 0, 0)
+    times = {"hot": [base + dt.timedelta(seconds=s) for s in range(0, 3600, 7)]  # one busy device
+             + [base + dt.timedelta(seconds=3598 + 1800), base + dt.timedelta(seconds=3598 + 1800 + 1801)],
+             "quiet": [base, base + dt.timedelta(minutes=30), base + dt.timedelta(minutes=60, seconds=1)]}
+    rows = [(t, d) for d, ts in times.items() for t in ts]
+    typed = spark.createDataFrame(rows, "logged_at timestamp_ntz, device_id string")
+    got = sorted((r.device_id, r.session_start, r.lines) for r in devices.device_sessions(typed).collect())
+    hot_first = len(times["hot"]) - 1
+    assert got == [("hot", base, hot_first), ("hot", base + dt.timedelta(seconds=3598 + 1800 + 1801), 1),
+                   ("quiet", base, 2), ("quiet", base + dt.timedelta(minutes=60, seconds=1), 1)]

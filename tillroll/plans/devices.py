@@ -7,7 +7,7 @@ exist: the *device* level needs three fields (model and device id), the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.devicelog import (FIELDS, METRICS, NOT_FOUND, model_code, short_line_reason,
@@ -113,6 +113,38 @@ def device_last_seen(typed: DataFrame) -> DataFrame:
                     F.col("_latest.model").alias("last_model")))
 
 
+def device_sessions(typed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each device: runs of log lines with no gap longer than ``gap_minutes``.
+
+    One row per session: device_id, session_start, session_end (first and
+    last log time), lines, and duration_seconds. A new session starts when a
+    line comes more than ``gap_minutes`` after the device's previous line.
+
+    Lines are first reduced to one row per device and minute (first time, last
+    time, count) with hash aggregates that combine inside each task. No gap
+    longer than a minute fits inside a minute, so session breaks are found
+    exactly between consecutive minutes; the per-device window then holds at
+    most one row per calendar minute, however many lines a device writes.
+    """
+    if gap_minutes < 1:
+        raise ValueError("gap_minutes must be at least 1")
+    minutes = (typed.groupBy("device_id", F.date_trunc("minute", "logged_at").alias("_minute"))
+               .agg(F.min("logged_at").alias("_first"), F.max("logged_at").alias("_last"),
+                    F.count(F.lit(1)).alias("_lines")))
+    order = Window.partitionBy("device_id").orderBy("_minute")
+    gap = F.lit(int(gap_minutes) * 60)
+    previous_last = F.lag("_last").over(order)
+    starts = F.when(previous_last.isNull(), F.lit(1)).when(
+        F.timestamp_diff("SECOND", previous_last, F.col("_first")) > gap, F.lit(1)).otherwise(F.lit(0))
+    numbered = (minutes.withColumn("_start", starts)
+                .withColumn("_session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.groupBy("device_id", "_session")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
+                 F.sum("_lines").alias("lines"))
+            .select("device_id", "session_start", "session_end", "lines",
+                    F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")).alias("duration_seconds")))
+
+
 def approx_devices_per_model(parsed_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct device ids per model (about ``rsd`` relative error)."""
     return (parsed_rows.groupBy("model")
@@ -122,4 +154,4 @@ def approx_devices_per_model(parsed_rows: DataFrame, rsd: float = 0.01) -> DataF
 __all__ = ["FIELDS", "parse_device_log", "device_ids", "search_device_log", "device_log_typed",
            "lookup_brands", "model_codes", "distinct_brands", "device_brand_counts",
            "unknown_model_codes", "device_daily_active", "device_metric_stats", "device_last_seen",
-           "approx_devices_per_model"]
+           "device_sessions", "approx_devices_per_model"]

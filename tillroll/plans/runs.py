@@ -304,6 +304,10 @@ def run_device_last_seen(spark, tables):
     return devices.device_last_seen(_typed(spark, tables))
 
 
+def run_device_sessions(spark, tables):
+    return devices.device_sessions(_typed(spark, tables))
+
+
 def run_approx_devices_per_model(spark, tables):
     return devices.approx_devices_per_model(_device_rows(spark, tables))
 
