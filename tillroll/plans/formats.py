@@ -87,9 +87,8 @@ def same_multiset(left: DataFrame, right: DataFrame) -> DataFrame:
     Rows of both sides are tagged +1 / -1 and grouped by all columns; the
     sides agree exactly when every group's tags cancel. Nulls group together.
     """
-    tagged = (left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1))))
-    cols = [c for c in left.columns]
-    per_row = tagged.groupBy(*cols).agg(F.sum("_side").alias("_net"),
+    tagged = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    per_row = tagged.groupBy(*left.columns).agg(F.sum("_side").alias("_net"),
                                         F.sum(F.when(F.col("_side") > 0, 1).otherwise(0)).alias("_l"),
                                         F.sum(F.when(F.col("_side") < 0, 1).otherwise(0)).alias("_r"))
     return per_row.agg(F.coalesce(F.sum("_l"), F.lit(0)).cast("long").alias("rows_left"),
@@ -110,7 +109,7 @@ def _round_trip_one(spark: SparkSession, table: str, df: DataFrame, fmt: str, co
     else:
         write_files(written, path, fmt, codec)
     back = read_format(spark, path, fmt, schema=None if fmt == "text" else schema)
-    if fmt not in ("text",):
+    if fmt != "text":
         back = back.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     cmp = same_multiset(written, back).first()
     return (table, fmt, codec, cmp["rows_left"], cmp["rows_right"], bool(cmp["same"]))
