@@ -188,3 +188,24 @@ def test_filters_reach_the_parquet_scan(spark, scratch):
     top = retail.top_products_by_revenue(*[read_table_file(spark, tables("sf0.001"), t) for t in
                                           ("retail_categories", "retail_products", "retail_order_items")])
     assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_partition_sizing_grows_with_input():
+    from tillroll.session import sized_conf
+    small, large = sized_conf(10 * 1024 ** 2), sized_conf(100 * 1000 ** 4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 8
+    assert int(large["spark.sql.shuffle.partitions"]) > 300_000
+    assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
+
+
+def test_work_folder_is_the_checkpoint_folder(spark):
+    from tillroll.session import dataset_tag, job_output, work_dir
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert work_dir(spark) == configured.rstrip("/")
+    assert dataset_tag("/a/sf0.01") != dataset_tag("/b/sf0.01")
+    assert job_output(spark, "/a/sf0.01", "job", "x").startswith(work_dir(spark) + "/tillroll/")
+
+
+def test_empty_stream_outputs_read_as_empty_tables(spark, scratch):
+    assert read_batches(spark, f"{scratch}/none", schemas.DEVICE_LOG_TYPED).count() == 0
+    assert read_hourly_brand_counts(spark, f"{scratch}/none").count() == 0

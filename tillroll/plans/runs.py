@@ -28,137 +28,137 @@ def _quarantine(spark: SparkSession, tables: str, job: str, bad: DataFrame) -> N
 
 # --- retail reports ---------------------------------------------------------
 
-def run_department_revenue(spark, tables):
+def run_department_revenue(spark: SparkSession, tables: str) -> DataFrame:
     return retail.department_revenue(_t(spark, tables, "retail_categories"), _t(spark, tables, "retail_products"),
                                      _t(spark, tables, "retail_order_items"))
 
 
-def run_category_revenue(spark, tables):
+def run_category_revenue(spark: SparkSession, tables: str) -> DataFrame:
     return retail.category_revenue(_t(spark, tables, "retail_categories"), _t(spark, tables, "retail_products"),
                                    _t(spark, tables, "retail_order_items"))
 
 
-def run_state_revenue(spark, tables):
+def run_state_revenue(spark: SparkSession, tables: str) -> DataFrame:
     return retail.state_revenue(_t(spark, tables, "retail_customers"), _t(spark, tables, "retail_orders"),
                                 _t(spark, tables, "retail_order_items"))
 
 
-def run_product_units_sold(spark, tables):
+def run_product_units_sold(spark: SparkSession, tables: str) -> DataFrame:
     return retail.product_units_sold(_t(spark, tables, "retail_order_items"))
 
 
-def run_customers_per_city(spark, tables):
+def run_customers_per_city(spark: SparkSession, tables: str) -> DataFrame:
     return retail.customers_per_city(_t(spark, tables, "retail_customers"))
 
 
-def run_order_size_histogram(spark, tables):
+def run_order_size_histogram(spark: SparkSession, tables: str) -> DataFrame:
     return retail.order_size_histogram(_t(spark, tables, "retail_order_items"))
 
 
-def run_customers_name_suffix(spark, tables):
+def run_customers_name_suffix(spark: SparkSession, tables: str) -> DataFrame:
     return retail.customers_name_suffix(_t(spark, tables, "retail_customers"))
 
 
-def run_order_date_parts(spark, tables):
+def run_order_date_parts(spark: SparkSession, tables: str) -> DataFrame:
     return retail.order_date_parts(_t(spark, tables, "retail_orders"))
 
 
-def run_orders_by_calendar_month(spark, tables):
+def run_orders_by_calendar_month(spark: SparkSession, tables: str) -> DataFrame:
     return retail.orders_by_calendar_month(_t(spark, tables, "retail_orders"))
 
 
-def run_category_price_stats_formatted(spark, tables):
+def run_category_price_stats_formatted(spark: SparkSession, tables: str) -> DataFrame:
     return retail.category_price_stats_formatted(_t(spark, tables, "retail_products"),
                                                  _t(spark, tables, "retail_categories"))
 
 
-def run_order_status_counts(spark, tables):
+def run_order_status_counts(spark: SparkSession, tables: str) -> DataFrame:
     return retail.order_status_counts(_t(spark, tables, "retail_orders"))
 
 
-def run_monthly_revenue(spark, tables):
+def run_monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
     return retail.monthly_revenue(_t(spark, tables, "retail_orders"), _t(spark, tables, "retail_order_items"))
 
 
-def run_customer_lifetime_revenue(spark, tables):
+def run_customer_lifetime_revenue(spark: SparkSession, tables: str) -> DataFrame:
     return retail.customer_lifetime_revenue(_t(spark, tables, "retail_customers"),
                                             _t(spark, tables, "retail_orders"),
                                             _t(spark, tables, "retail_order_items"))
 
 
-def run_top_products_per_category(spark, tables):
+def run_top_products_per_category(spark: SparkSession, tables: str) -> DataFrame:
     return retail.top_products_per_category(_t(spark, tables, "retail_categories"),
                                             _t(spark, tables, "retail_products"),
                                             _t(spark, tables, "retail_order_items"))
 
 
-def run_customers_without_orders(spark, tables):
+def run_customers_without_orders(spark: SparkSession, tables: str) -> DataFrame:
     return retail.customers_without_orders(_t(spark, tables, "retail_customers"), _t(spark, tables, "retail_orders"))
 
 
-def run_products_never_sold(spark, tables):
+def run_products_never_sold(spark: SparkSession, tables: str) -> DataFrame:
     return retail.products_never_sold(_t(spark, tables, "retail_products"), _t(spark, tables, "retail_order_items"))
 
 
-def run_late_entered_orders(spark, tables):
+def run_late_entered_orders(spark: SparkSession, tables: str) -> DataFrame:
     return retail.late_entered_orders(_t(spark, tables, "retail_orders"))
 
 
-def run_order_item_subtotal_check(spark, tables):
+def run_order_item_subtotal_check(spark: SparkSession, tables: str) -> DataFrame:
     return retail.order_item_subtotal_check(_t(spark, tables, "retail_order_items"))
 
 
-def run_orphan_order_items(spark, tables):
+def run_orphan_order_items(spark: SparkSession, tables: str) -> DataFrame:
     return retail.orphan_order_items(_t(spark, tables, "retail_order_items"), _t(spark, tables, "retail_orders"),
                                      _t(spark, tables, "retail_products"))
 
 
-def run_approx_customers_per_state(spark, tables):
+def run_approx_customers_per_state(spark: SparkSession, tables: str) -> DataFrame:
     return approximate.approx_customers_per_state(_t(spark, tables, "retail_customers"),
                                                   _t(spark, tables, "retail_orders"))
 
 
-def run_approx_order_value_quantiles(spark, tables):
+def run_approx_order_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return approximate.approx_order_value_quantiles(_t(spark, tables, "retail_orders"),
                                                     _t(spark, tables, "retail_order_items"))
 
 
 # --- retail jobs with a sink -------------------------------------------------
 
-def run_frequent_customers(spark, tables):
+def run_frequent_customers(spark: SparkSession, tables: str) -> DataFrame:
     return exports.frequent_customers(spark, _t(spark, tables, "retail_customers"), _t(spark, tables, "retail_orders"),
                                       job_output(spark, tables, "frequent_customers"))
 
 
-def run_monthly_status_counts(spark, tables):
+def run_monthly_status_counts(spark: SparkSession, tables: str) -> DataFrame:
     return exports.monthly_status_counts(spark, _t(spark, tables, "retail_orders"),
                                          job_output(spark, tables, "monthly_status_counts"))
 
 
-def run_customer_order_counts(spark, tables):
+def run_customer_order_counts(spark: SparkSession, tables: str) -> DataFrame:
     return exports.customer_order_counts(spark, _t(spark, tables, "retail_customers"),
                                          _t(spark, tables, "retail_orders"),
                                          job_output(spark, tables, "customer_order_counts"))
 
 
-def run_top_products_by_revenue(spark, tables):
+def run_top_products_by_revenue(spark: SparkSession, tables: str) -> DataFrame:
     return exports.top_products_by_revenue(spark, _t(spark, tables, "retail_categories"),
                                            _t(spark, tables, "retail_products"),
                                            _t(spark, tables, "retail_order_items"),
                                            job_output(spark, tables, "top_products_by_revenue"))
 
 
-def run_large_orders(spark, tables):
+def run_large_orders(spark: SparkSession, tables: str) -> DataFrame:
     return exports.large_orders(spark, _t(spark, tables, "retail_customers"), _t(spark, tables, "retail_orders"),
                                 _t(spark, tables, "retail_order_items"), job_output(spark, tables, "large_orders"))
 
 
-def run_orders_epoch_parquet(spark, tables):
+def run_orders_epoch_parquet(spark: SparkSession, tables: str) -> DataFrame:
     return exports.orders_epoch_parquet(spark, _t(spark, tables, "retail_orders"),
                                         job_output(spark, tables, "orders_epoch_parquet"))
 
 
-def run_order_lines_enriched(spark, tables):
+def run_order_lines_enriched(spark: SparkSession, tables: str) -> DataFrame:
     return exports.order_lines_enriched(spark, _t(spark, tables, "retail_orders"),
                                         _t(spark, tables, "retail_order_items"),
                                         _t(spark, tables, "retail_customers"),
@@ -167,12 +167,12 @@ def run_order_lines_enriched(spark, tables):
                                         job_output(spark, tables, "order_lines_enriched"))
 
 
-def run_order_sku_lines_from_items(spark, tables):
+def run_order_sku_lines_from_items(spark: SparkSession, tables: str) -> DataFrame:
     return exports.order_sku_lines_from_items(spark, _t(spark, tables, "retail_order_items"),
                                               job_output(spark, tables, "order_sku_lines_from_items"))
 
 
-def run_dedupe_order_items(spark, tables):
+def run_dedupe_order_items(spark: SparkSession, tables: str) -> DataFrame:
     out = job_output(spark, tables, "dedupe_order_items")
     result = formats.dedupe_order_items(spark, _t(spark, tables, "retail_order_items"),
                                         _t(spark, tables, "retail_orders"), f"{out}/order_items", f"{out}/orders")
@@ -180,42 +180,42 @@ def run_dedupe_order_items(spark, tables):
     return result.order_items
 
 
-def run_retail_format_round_trip(spark, tables):
+def run_retail_format_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     frames = {name: _t(spark, tables, name) for name in RETAIL}
     return formats.round_trip_tables(spark, frames, job_output(spark, tables, "retail_format_round_trip"))
 
 
 # --- catalog -----------------------------------------------------------------
 
-def run_replicate_categories(spark, tables):
+def run_replicate_categories(spark: SparkSession, tables: str) -> DataFrame:
     location = job_output(spark, tables, "replicate_categories", "scenario7_db.db")
     return catalog.replicate_categories(_t(spark, tables, "retail_categories"), location=location)
 
 
-def run_category_names_table(spark, tables):
+def run_category_names_table(spark: SparkSession, tables: str) -> DataFrame:
     return catalog.category_names_table(_t(spark, tables, "retail_categories"))
 
 
-def run_partition_categories(spark, tables):
+def run_partition_categories(spark: SparkSession, tables: str) -> DataFrame:
     return catalog.partition_categories(_t(spark, tables, "retail_categories"))
 
 
-def run_customers_external_table(spark, tables):
+def run_customers_external_table(spark: SparkSession, tables: str) -> DataFrame:
     path = job_output(spark, tables, "customers_external_table", "files")
     return catalog.customers_external_table(_t(spark, tables, "retail_customers"), "customers_external", path)
 
 
-def run_categories_hive_table(spark, tables):
+def run_categories_hive_table(spark: SparkSession, tables: str) -> DataFrame:
     return catalog.categories_text_table(_t(spark, tables, "retail_categories"), "categories_text")
 
 
 # --- accounts ----------------------------------------------------------------
 
-def run_accounts_state_summary(spark, tables):
+def run_accounts_state_summary(spark: SparkSession, tables: str) -> DataFrame:
     return acc.accounts_state_summary(_t(spark, tables, "accounts"))
 
 
-def run_accounts_by_state_folders(spark, tables):
+def run_accounts_by_state_folders(spark: SparkSession, tables: str) -> DataFrame:
     out = job_output(spark, tables, "accounts_by_state_folders")
     folders = acc.export_accounts_by_state(_t(spark, tables, "accounts"), f"{out}/states", f"{out}/staging",
                                            f"{out}/quarantine")
@@ -224,95 +224,95 @@ def run_accounts_by_state_folders(spark, tables):
 
 # --- order-to-SKU lines ------------------------------------------------------
 
-def _sku_pairs(spark, tables, job):
+def _sku_pairs(spark: SparkSession, tables: str, job: str) -> DataFrame:
     parsed = order_skus.explode_order_skus(_t(spark, tables, "order_sku_lines"))
     _quarantine(spark, tables, job, parsed.quarantine)
     return parsed.rows
 
 
-def run_regroup_order_skus(spark, tables):
+def run_regroup_order_skus(spark: SparkSession, tables: str) -> DataFrame:
     out = job_output(spark, tables, "regroup_order_skus", "lines")
     write_text(order_skus.regroup_order_skus(_sku_pairs(spark, tables, "regroup_order_skus")), out, "none")
     return spark.read.text(out)
 
 
-def run_invert_order_skus(spark, tables):
+def run_invert_order_skus(spark: SparkSession, tables: str) -> DataFrame:
     out = job_output(spark, tables, "invert_order_skus", "lines")
     write_text(order_skus.invert_order_skus(_sku_pairs(spark, tables, "invert_order_skus")), out, "none")
     return spark.read.text(out)
 
 
-def run_sku_order_counts(spark, tables):
+def run_sku_order_counts(spark: SparkSession, tables: str) -> DataFrame:
     return order_skus.sku_order_counts(order_skus.explode_order_skus(_t(spark, tables, "order_sku_lines")).rows)
 
 
-def run_sku_pair_counts(spark, tables):
+def run_sku_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
     return order_skus.sku_pair_counts(order_skus.explode_order_skus(_t(spark, tables, "order_sku_lines")).rows)
 
 
-def run_approx_top_skus(spark, tables):
+def run_approx_top_skus(spark: SparkSession, tables: str) -> DataFrame:
     return order_skus.top_skus(order_skus.explode_order_skus(_t(spark, tables, "order_sku_lines")).rows)
 
 
 # --- device logs -------------------------------------------------------------
 
-def _device_rows(spark, tables):
+def _device_rows(spark: SparkSession, tables: str) -> DataFrame:
     return devices.parse_device_log(_t(spark, tables, "device_log_lines")).rows
 
 
-def _typed(spark, tables):
+def _typed(spark: SparkSession, tables: str) -> DataFrame:
     return devices.device_log_typed(_t(spark, tables, "device_log_lines")).rows
 
 
-def run_search_device_log(spark, tables):
+def run_search_device_log(spark: SparkSession, tables: str) -> DataFrame:
     parsed = devices.search_device_log(_t(spark, tables, "device_log_lines"))
     _quarantine(spark, tables, "search_device_log", parsed.quarantine)
     return parsed.rows
 
 
-def run_lookup_brands(spark, tables):
+def run_lookup_brands(spark: SparkSession, tables: str) -> DataFrame:
     parsed = devices.parse_device_log(_t(spark, tables, "device_log_lines"))
     _quarantine(spark, tables, "lookup_brands", parsed.quarantine)
     return devices.lookup_brands(parsed.rows, _t(spark, tables, "model_brands"))
 
 
-def run_model_codes(spark, tables):
+def run_model_codes(spark: SparkSession, tables: str) -> DataFrame:
     return devices.model_codes(_t(spark, tables, "model_brands"))
 
 
-def run_distinct_brands(spark, tables):
+def run_distinct_brands(spark: SparkSession, tables: str) -> DataFrame:
     return devices.distinct_brands(_t(spark, tables, "model_brands"))
 
 
-def run_device_brand_counts(spark, tables):
+def run_device_brand_counts(spark: SparkSession, tables: str) -> DataFrame:
     return devices.device_brand_counts(_device_rows(spark, tables), _t(spark, tables, "model_brands"))
 
 
-def run_unknown_model_codes(spark, tables):
+def run_unknown_model_codes(spark: SparkSession, tables: str) -> DataFrame:
     return devices.unknown_model_codes(_device_rows(spark, tables), _t(spark, tables, "model_brands"))
 
 
-def run_device_daily_active(spark, tables):
+def run_device_daily_active(spark: SparkSession, tables: str) -> DataFrame:
     return devices.device_daily_active(_typed(spark, tables))
 
 
-def run_device_metric_stats(spark, tables):
+def run_device_metric_stats(spark: SparkSession, tables: str) -> DataFrame:
     return devices.device_metric_stats(_typed(spark, tables))
 
 
-def run_device_last_seen(spark, tables):
+def run_device_last_seen(spark: SparkSession, tables: str) -> DataFrame:
     return devices.device_last_seen(_typed(spark, tables))
 
 
-def run_device_sessions(spark, tables):
+def run_device_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return devices.device_sessions(_typed(spark, tables))
 
 
-def run_approx_devices_per_model(spark, tables):
+def run_approx_devices_per_model(spark: SparkSession, tables: str) -> DataFrame:
     return devices.approx_devices_per_model(_device_rows(spark, tables))
 
 
-def run_device_log_typed(spark, tables):
+def run_device_log_typed(spark: SparkSession, tables: str) -> DataFrame:
     parsed = devices.device_log_typed(_t(spark, tables, "device_log_lines"))
     out = job_output(spark, tables, "device_log_typed")
     _quarantine(spark, tables, "device_log_typed", parsed.quarantine)
@@ -322,9 +322,9 @@ def run_device_log_typed(spark, tables):
 
 # --- pricing and purchase rhythm ---------------------------------------------
 
-def run_product_price_drift(spark, tables):
+def run_product_price_drift(spark: SparkSession, tables: str) -> DataFrame:
     return retail.product_price_drift(_t(spark, tables, "retail_products"), _t(spark, tables, "retail_order_items"))
 
 
-def run_customer_order_gaps(spark, tables):
+def run_customer_order_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return retail.customer_order_gaps(_t(spark, tables, "retail_customers"), _t(spark, tables, "retail_orders"))
