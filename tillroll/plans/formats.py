@@ -117,7 +117,7 @@ def _round_trip_one(spark: SparkSession, table: str, df: DataFrame, fmt: str, co
 
 def round_trip_tables(spark: SparkSession, tables: dict[str, DataFrame], base: str,
                       format_codecs: list[tuple[str, str]] = FORMAT_CODECS,
-                      parallelism: int = 4) -> DataFrame:
+                      parallelism: int = 8) -> DataFrame:
     """Write each table in every format and codec under ``base``, read it back and compare.
 
     One row per table, format and codec: rows written, rows read and whether
