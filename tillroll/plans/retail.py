@@ -232,14 +232,13 @@ def category_price_stats(products: DataFrame, categories: DataFrame) -> DataFram
 def category_price_stats_formatted(products: DataFrame, categories: DataFrame) -> DataFrame:
     """As :func:`category_price_stats`, rendered ``1,234.50`` (two decimals, half to even)."""
     cats = _categories_small(categories, "category_id", "category_name")
-    fmt = lambda c: F.format_number(c, 2)
     return (products.select("product_category_id", "product_price")
             .join(cats, F.col("product_category_id") == F.col("category_id"))
             .groupBy("category_id", "category_name")
             .agg(F.max(exact("product_price")).alias("mx"), F.min(exact("product_price")).alias("mn"),
                  exact_avg("product_price").alias("av"))
-            .select("category_name", fmt(F.col("mx")).alias("max_price"),
-                    fmt(F.col("mn")).alias("min_price"), fmt(F.col("av")).alias("avg_price")))
+            .select("category_name", F.format_number("mx", 2).alias("max_price"),
+                    F.format_number("mn", 2).alias("min_price"), F.format_number("av", 2).alias("avg_price")))
 
 
 def customer_order_counts(customers: DataFrame, orders: DataFrame, year: int = 2014,
@@ -345,14 +344,14 @@ def state_revenue(customers: DataFrame, orders: DataFrame, order_items: DataFram
 
 
 def monthly_revenue(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Orders, their items and item revenue per ``yyyy-MM`` month and stored status (orders without items count)."""
     per_order = (orders_once(orders, "order_date", "order_status")
                  .join(item_totals_per_order(order_items), "order_id", "left"))
     return (per_order.groupBy(month_text(day_of(F.col("order_date"))).alias("month"), "order_status")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"),
                  F.sum("revenue").alias("revenue"))
-            .select("month", "order_status", F.coalesce("items", F.lit(0)).cast("long").alias("items"),
-                    "orders", revenue(F.col("revenue")).alias("revenue"))
-            .select("month", "order_status", "orders", "items", "revenue"))
+            .select("month", "order_status", "orders", F.coalesce("items", F.lit(0)).cast("long").alias("items"),
+                    revenue(F.col("revenue")).alias("revenue")))
 
 
 def customer_lifetime_revenue(customers: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
