@@ -520,3 +520,37 @@ def customer_order_gaps(customers: DataFrame, orders: DataFrame) -> DataFrame:
                     "max_gap_days",
                     F.when(F.col("order_days") > 1,
                            F.datediff("_last", "_first") / (F.col("order_days") - 1)).alias("avg_gap_days")))
+
+
+def category_monthly_share(categories: DataFrame, products: DataFrame, orders: DataFrame,
+                           order_items: DataFrame) -> DataFrame:
+    """Each category's share of a month's item revenue, to follow the category mix over time.
+
+    One row per ``yyyy-MM`` month of the order date and category_id with
+    items: category_name, revenue (exact, half up to cents) and share, the
+    category's exact revenue divided by the month's exact revenue over all
+    categories (null when the month's revenue is 0). Items count once, need an
+    existing order, product and category, and any order status counts.
+    Items are reduced per order before meeting orders, and per product and
+    month before meeting products; the share window runs per month over at
+    most one row per category.
+    """
+    cats = _categories_small(categories, "category_id", "category_name")
+    months = orders_once(orders, "order_date").select(
+        "order_id", month_text(day_of(F.col("order_date"))).alias("month"))
+    per_order_product = (items_once(order_items, "order_item_order_id", "order_item_product_id", "order_item_subtotal")
+                         .groupBy(F.col("order_item_order_id").alias("order_id"),
+                                  F.col("order_item_product_id").alias("product_id"))
+                         .agg(exact_sum("order_item_subtotal").alias("revenue")))
+    per_product_month = (per_order_product.join(months, "order_id")
+                         .groupBy("month", "product_id").agg(F.sum("revenue").alias("revenue")))
+    per_category = (per_product_month
+                    .join(products.select("product_id", "product_category_id"), "product_id")
+                    .join(cats, F.col("product_category_id") == F.col("category_id"))
+                    .groupBy("month", "category_id", "category_name")
+                    .agg(F.sum("revenue").alias("revenue")))
+    exact_revenue = F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,10)"))
+    month_total = F.sum(exact_revenue).over(Window.partitionBy("month"))
+    return per_category.select(
+        "month", "category_id", "category_name", revenue(F.col("revenue")).alias("revenue"),
+        F.when(month_total != 0, (exact_revenue / month_total).cast("double")).alias("share"))

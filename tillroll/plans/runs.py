@@ -328,3 +328,8 @@ def run_product_price_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_customer_order_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return retail.customer_order_gaps(_t(spark, tables, "retail_customers"), _t(spark, tables, "retail_orders"))
+
+
+def run_category_monthly_share(spark: SparkSession, tables: str) -> DataFrame:
+    return retail.category_monthly_share(_t(spark, tables, "retail_categories"), _t(spark, tables, "retail_products"),
+                                         _t(spark, tables, "retail_orders"), _t(spark, tables, "retail_order_items"))
