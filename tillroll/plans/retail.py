@@ -531,19 +531,17 @@ def category_monthly_share(categories: DataFrame, products: DataFrame, orders: D
     category's exact revenue divided by the month's exact revenue over all
     categories (null when the month's revenue is 0). Items count once, need an
     existing order, product and category, and any order status counts.
-    Items are reduced per order before meeting orders, and per product and
-    month before meeting products; the share window runs per month over at
-    most one row per category.
+    Items are reduced per product and month (inside each task first) before
+    they meet products; the share window runs per month over at most one row
+    per category.
     """
     cats = _categories_small(categories, "category_id", "category_name")
     months = orders_once(orders, "order_date").select(
         "order_id", month_text(day_of(F.col("order_date"))).alias("month"))
-    per_order_product = (items_once(order_items, "order_item_order_id", "order_item_product_id", "order_item_subtotal")
-                         .groupBy(F.col("order_item_order_id").alias("order_id"),
-                                  F.col("order_item_product_id").alias("product_id"))
+    items = items_once(order_items, "order_item_order_id", "order_item_product_id", "order_item_subtotal")
+    per_product_month = (items.join(months, F.col("order_item_order_id") == F.col("order_id"))
+                         .groupBy("month", F.col("order_item_product_id").alias("product_id"))
                          .agg(exact_sum("order_item_subtotal").alias("revenue")))
-    per_product_month = (per_order_product.join(months, "order_id")
-                         .groupBy("month", "product_id").agg(F.sum("revenue").alias("revenue")))
     per_category = (per_product_month
                     .join(products.select("product_id", "product_category_id"), "product_id")
                     .join(cats, F.col("product_category_id") == F.col("category_id"))
