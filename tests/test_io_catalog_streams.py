@@ -209,3 +209,12 @@ def test_work_folder_is_the_checkpoint_folder(spark):
 def test_empty_stream_outputs_read_as_empty_tables(spark, scratch):
     assert read_batches(spark, f"{scratch}/none", schemas.DEVICE_LOG_TYPED).count() == 0
     assert read_hourly_brand_counts(spark, f"{scratch}/none").count() == 0
+
+
+def test_output_among_input_files_is_refused(spark, scratch):
+    write_files(spark.range(3), f"{scratch}/t", "parquet", "snappy")
+    src = spark.read.parquet(f"{scratch}/t")
+    with pytest.raises(UnsafeOutputError):
+        write_files(src, f"{scratch}/t/inside", "parquet", "snappy")
+    write_files(src, f"{scratch}/elsewhere", "parquet", "snappy")
+    assert spark.read.parquet(f"{scratch}/elsewhere").count() == 3

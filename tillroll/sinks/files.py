@@ -1,8 +1,8 @@
 """Writers for every file format and codec the jobs produce.
 
 Every write replaces its output folder. A write whose folder holds one of its
-own input files is refused before anything is deleted: Spark would empty the
-folder first and then fail, losing the input.
+own input files, or lies inside the folder of one, is refused before anything
+is deleted: Spark would empty the folder first and then fail, losing the input.
 """
 
 from __future__ import annotations
@@ -30,20 +30,30 @@ class UnsafeOutputError(ValueError):
     """The output folder would replace data the same job reads."""
 
 
-def _local_path(uri: str) -> str:
+def _location(uri: str) -> tuple[str, str, str]:
+    """(scheme, authority, normalized path) of a path or URI; bare paths get no scheme."""
     parsed = urlparse(uri)
     if parsed.scheme in ("", "file"):
-        return os.path.normpath(parsed.path if parsed.scheme else os.path.abspath(uri))
-    return uri.rstrip("/")
+        path = parsed.path if parsed.scheme else os.path.abspath(uri)
+        return "", "", os.path.normpath(path)
+    return parsed.scheme, parsed.netloc, os.path.normpath(parsed.path or "/")
+
+
+def _same_or_inside(inner: str, outer: str) -> bool:
+    """Whether ``inner`` is ``outer`` or lies below it (schemes and hosts compared when both name one)."""
+    i_scheme, i_host, i_path = _location(inner)
+    o_scheme, o_host, o_path = _location(outer)
+    if i_scheme and o_scheme and (i_scheme, i_host) != (o_scheme, o_host):
+        return False
+    return i_path == o_path or i_path.startswith(o_path.rstrip("/") + "/")
 
 
 def check_output(df: DataFrame, path: str) -> None:
-    """Refuse an output folder that equals or contains one of ``df`` 's input files."""
-    out = _local_path(path)
+    """Refuse an output folder that holds one of ``df`` 's input files or lies inside an input's folder."""
     for f in df.inputFiles():
-        src = _local_path(f)
-        if src == out or src.startswith(out.rstrip("/") + "/"):
-            raise UnsafeOutputError(f"output {path} would overwrite input {f}")
+        folder = f.rstrip("/").rsplit("/", 1)[0]
+        if _same_or_inside(f, path) or _same_or_inside(path, folder):
+            raise UnsafeOutputError(f"output {path} would overwrite or sit among input {f}")
 
 
 def write_files(df: DataFrame, path: str, fmt: str, compression: str,
