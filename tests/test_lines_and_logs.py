@@ -156,3 +156,17 @@ def test_sessions_break_only_after_gaps_longer_than_the_limit(spark):
     hot_first = len(times["hot"]) - 1
     assert got == [("hot", base, hot_first), ("hot", base + dt.timedelta(seconds=3598 + 1800 + 1801), 1),
                    ("quiet", base, 2), ("quiet", base + dt.timedelta(minutes=60, seconds=1), 1)]
+
+
+def test_rows_and_quarantine_written_in_one_pass_match_the_split_form(spark, scratch):
+    from tillroll.sinks.files import read_quarantine, read_rows, write_rows_and_quarantine
+    from tillroll.functions.devicelog import FIELDS
+    df = lines(spark, LOG)
+    write_rows_and_quarantine(devices.device_log_typed_tagged(df), FIELDS, f"{scratch}/typed")
+    split = devices.device_log_typed(df)
+    assert pairs_of(read_rows(spark, f"{scratch}/typed", FIELDS)) == pairs_of(split.rows)
+    assert pairs_of(read_quarantine(spark, f"{scratch}/typed")) == pairs_of(split.quarantine)
+    write_rows_and_quarantine(devices.parse_device_log_tagged(df), ["value", "device_id", "model"], f"{scratch}/p")
+    parsed = devices.parse_device_log(df)
+    assert pairs_of(read_rows(spark, f"{scratch}/p", ["value", "device_id", "model"])) == pairs_of(parsed.rows)
+    assert pairs_of(read_quarantine(spark, f"{scratch}/p")) == pairs_of(parsed.quarantine)

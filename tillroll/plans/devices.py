@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.devicelog import (FIELDS, METRICS, NOT_FOUND, model_code, short_line_reason,
-                                          typed_columns, typed_reason, with_fields)
+from tillroll.functions.devicelog import (FIELDS, METRICS, NOT_FOUND, log_fields, model_code,
+                                          short_line_reason, typed_columns, typed_reason, with_fields)
 from tillroll.operators import bounded_broadcast
 from tillroll.plans.order_skus import Parsed
 
@@ -26,6 +26,13 @@ def parse_device_log(lines: DataFrame, value: str = "value") -> Parsed:
     return Parsed(rows, quarantine)
 
 
+def parse_device_log_tagged(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every line once: ``value``, ``device_id``, ``model`` and ``reason`` (null for a well-formed line)."""
+    fields = log_fields(F.col(value))
+    return lines.select(F.col(value).alias("value"), F.get(fields, 2).alias("device_id"),
+                        F.get(fields, 1).alias("model"), short_line_reason(fields).alias("reason"))
+
+
 def device_ids(lines: DataFrame) -> Parsed:
     parsed = parse_device_log(lines)
     return Parsed(parsed.rows.select("device_id"), parsed.quarantine)
@@ -46,6 +53,13 @@ def device_log_typed(lines: DataFrame, value: str = "value") -> Parsed:
     return Parsed(rows, quarantine)
 
 
+def device_log_typed_tagged(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Every line once: the fourteen typed fields, the raw ``value`` and ``reason`` (null when well-formed)."""
+    parsed = with_fields(lines, value)
+    return parsed.select(*typed_columns(F.col("_fields")), F.col(value).alias("value"),
+                         typed_reason(F.col("_fields")).alias("reason"))
+
+
 def brand_table(model_brands: DataFrame) -> DataFrame:
     """One brand per model code, measured and broadcast when small (it is a fixed lookup table)."""
     unique = model_brands.groupBy("model_code").agg(F.array_min(F.collect_set("brand")).alias("brand"))

@@ -14,7 +14,8 @@ from tillroll.plans import accounts as acc
 from tillroll.plans import approximate, catalog, devices, exports, formats, order_skus, retail
 from tillroll.schemas import RETAIL
 from tillroll.session import job_output
-from tillroll.sinks.files import write_files, write_text
+from tillroll.functions.devicelog import FIELDS
+from tillroll.sinks.files import read_rows, write_files, write_rows_and_quarantine, write_text
 from tillroll.sources.files import read_table_file
 
 
@@ -313,11 +314,10 @@ def run_approx_devices_per_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_device_log_typed(spark: SparkSession, tables: str) -> DataFrame:
-    parsed = devices.device_log_typed(_t(spark, tables, "device_log_lines"))
     out = job_output(spark, tables, "device_log_typed")
-    _quarantine(spark, tables, "device_log_typed", parsed.quarantine)
-    write_files(parsed.rows, f"{out}/typed", "parquet", "snappy")
-    return spark.read.parquet(f"{out}/typed")
+    tagged = devices.device_log_typed_tagged(_t(spark, tables, "device_log_lines"))
+    write_rows_and_quarantine(tagged, FIELDS, out)
+    return read_rows(spark, out, FIELDS)
 
 
 # --- pricing and purchase rhythm ---------------------------------------------
