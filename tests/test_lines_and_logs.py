@@ -170,3 +170,15 @@ def test_rows_and_quarantine_written_in_one_pass_match_the_split_form(spark, scr
     parsed = devices.parse_device_log(df)
     assert pairs_of(read_rows(spark, f"{scratch}/p", ["value", "device_id", "model"])) == pairs_of(parsed.rows)
     assert pairs_of(read_quarantine(spark, f"{scratch}/p")) == pairs_of(parsed.quarantine)
+
+
+def test_model_changes_inside_and_across_minutes(spark):
+    import datetime as dt
+    t0 = dt.datetime(2014, 3, 1, 10, 0, 0)
+    rows = [(t0, "d", "A"), (t0 + dt.timedelta(seconds=10), "d", "A"), (t0 + dt.timedelta(seconds=20), "d", "B"),
+            (t0 + dt.timedelta(seconds=70), "d", "C"), (t0 + dt.timedelta(minutes=5), "d", "C"),
+            (t0 + dt.timedelta(minutes=5), "d", "B"), (t0, "e", "A")]
+    typed = spark.createDataFrame(rows, "logged_at timestamp_ntz, device_id string, model string")
+    got = sorted(tuple(r) for r in devices.device_model_changes(typed).collect())
+    assert got == [("d", t0 + dt.timedelta(seconds=20), "A", "B"), ("d", t0 + dt.timedelta(seconds=70), "B", "C"),
+                   ("d", t0 + dt.timedelta(minutes=5), "B", "C"), ("d", t0 + dt.timedelta(minutes=5), "C", "B")]

@@ -159,6 +159,41 @@ def device_sessions(typed: DataFrame, gap_minutes: int = 30) -> DataFrame:
                     F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")).alias("duration_seconds")))
 
 
+def device_model_changes(typed: DataFrame) -> DataFrame:
+    """Every change of a device's model between consecutive log lines.
+
+    Lines of a device are ordered by log time, then model text (so lines of
+    the same second have a fixed order). One row per line whose model differs
+    from the previous line's: device_id, changed_at (that line's time),
+    from_model and to_model.
+
+    Changes inside a minute are found with a window over one device and
+    minute; changes across minutes compare each minute's first model with the
+    previous minute's last model, in a window that holds at most one row per
+    calendar minute of a device, however many lines the device writes.
+    """
+    minute = F.date_trunc("minute", "logged_at")
+    lines = typed.select("device_id", "logged_at", "model", minute.alias("_minute"))
+    in_minute = Window.partitionBy("device_id", "_minute").orderBy("logged_at", "model")
+    whole_minute = in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = lines.select(
+        "device_id", "_minute", "logged_at", "model",
+        F.lag("model").over(in_minute).alias("_previous"),
+        F.first("model").over(whole_minute).alias("_first_model"),
+        F.last("model").over(whole_minute).alias("_last_model"),
+        F.min("logged_at").over(whole_minute).alias("_first_at"))
+    inside = (marked.where(F.col("_previous").isNotNull() & (F.col("_previous") != F.col("model")))
+              .select("device_id", F.col("logged_at").alias("changed_at"), F.col("_previous").alias("from_model"),
+                      F.col("model").alias("to_model")))
+    minutes = marked.select("device_id", "_minute", "_first_at", "_first_model", "_last_model").distinct()
+    across_minutes = Window.partitionBy("device_id").orderBy("_minute")
+    across = (minutes.withColumn("_before", F.lag("_last_model").over(across_minutes))
+              .where(F.col("_before").isNotNull() & (F.col("_before") != F.col("_first_model")))
+              .select("device_id", F.col("_first_at").alias("changed_at"), F.col("_before").alias("from_model"),
+                      F.col("_first_model").alias("to_model")))
+    return inside.unionByName(across)
+
+
 def approx_devices_per_model(parsed_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct device ids per model (about ``rsd`` relative error)."""
     return (parsed_rows.groupBy("model")
@@ -168,4 +203,4 @@ def approx_devices_per_model(parsed_rows: DataFrame, rsd: float = 0.01) -> DataF
 __all__ = ["FIELDS", "parse_device_log", "device_ids", "search_device_log", "device_log_typed",
            "lookup_brands", "model_codes", "distinct_brands", "device_brand_counts",
            "unknown_model_codes", "device_daily_active", "device_metric_stats", "device_last_seen",
-           "device_sessions", "approx_devices_per_model"]
+           "device_sessions", "device_model_changes", "approx_devices_per_model"]

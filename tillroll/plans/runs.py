@@ -305,6 +305,10 @@ def run_device_last_seen(spark: SparkSession, tables: str) -> DataFrame:
     return devices.device_last_seen(_typed(spark, tables))
 
 
+def run_device_model_changes(spark: SparkSession, tables: str) -> DataFrame:
+    return devices.device_model_changes(_typed(spark, tables))
+
+
 def run_device_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return devices.device_sessions(_typed(spark, tables))
 
