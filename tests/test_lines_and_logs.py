@@ -182,3 +182,19 @@ def test_model_changes_inside_and_across_minutes(spark):
     got = sorted(tuple(r) for r in devices.device_model_changes(typed).collect())
     assert got == [("d", t0 + dt.timedelta(seconds=20), "A", "B"), ("d", t0 + dt.timedelta(seconds=70), "B", "C"),
                    ("d", t0 + dt.timedelta(minutes=5), "B", "C"), ("d", t0 + dt.timedelta(minutes=5), "C", "B")]
+
+
+def test_tagged_explode_and_lookup_match_the_split_forms(spark, scratch):
+    from tillroll.sinks.files import read_quarantine, read_rows, write_rows_and_quarantine
+    raw = lines(spark, ["1 a:b::", "2 a::b", "3 ::", "4 a extra", "5", "", "6 ", "7 a:a"])
+    write_rows_and_quarantine(order_skus.explode_order_skus_tagged(raw), ["order_id", "sku"], f"{scratch}/x")
+    split = order_skus.explode_order_skus(raw)
+    assert pairs_of(read_rows(spark, f"{scratch}/x", ["order_id", "sku"])) == pairs_of(split.rows)
+    assert pairs_of(read_quarantine(spark, f"{scratch}/x")) == pairs_of(split.quarantine)
+    brands = spark.createDataFrame(BRANDS, "model_code string, brand string")
+    log = lines(spark, LOG)
+    cols = ["device_id", "model", "model_code", "brand"]
+    write_rows_and_quarantine(devices.lookup_brands_tagged(log, brands), cols, f"{scratch}/l")
+    expected = devices.lookup_brands(devices.parse_device_log(log).rows, brands)
+    assert pairs_of(read_rows(spark, f"{scratch}/l", cols)) == pairs_of(expected)
+    assert read_quarantine(spark, f"{scratch}/l").count() == 2

@@ -33,6 +33,15 @@ def parse_device_log_tagged(lines: DataFrame, value: str = "value") -> DataFrame
                         F.get(fields, 1).alias("model"), short_line_reason(fields).alias("reason"))
 
 
+def lookup_brands_tagged(lines: DataFrame, model_brands: DataFrame) -> DataFrame:
+    """Every line once with its brand lookup (``device_id``, ``model``, ``model_code``, ``brand``),
+    the raw ``value`` and ``reason`` (null for a well-formed line)."""
+    tagged = with_model_code(parse_device_log_tagged(lines))
+    return (tagged.join(brand_table(model_brands), "model_code", "left")
+            .select("device_id", "model", "model_code", F.coalesce(F.col("brand"), F.lit(NOT_FOUND)).alias("brand"),
+                    "value", "reason"))
+
+
 def device_ids(lines: DataFrame) -> Parsed:
     parsed = parse_device_log(lines)
     return Parsed(parsed.rows.select("device_id"), parsed.quarantine)
@@ -44,6 +53,11 @@ def search_device_log(lines: DataFrame, needle: str = "4000") -> Parsed:
     return Parsed(parsed.rows.select("device_id", "model"), parsed.quarantine)
 
 
+def search_device_log_tagged(lines: DataFrame, needle: str = "4000") -> DataFrame:
+    """Matching lines once each: ``device_id``, ``model``, ``value`` and ``reason`` (null when well-formed)."""
+    return parse_device_log_tagged(lines.where(F.col("value").contains(needle)))
+
+
 def device_log_typed(lines: DataFrame, value: str = "value") -> Parsed:
     """The fourteen typed fields of every well-formed line; everything else to quarantine with a reason."""
     parsed = with_fields(lines, value).withColumn("_reason", typed_reason(F.col("_fields")))

@@ -41,6 +41,20 @@ def explode_order_skus(lines: DataFrame, value: str = "value") -> Parsed:
     return Parsed(rows, quarantine)
 
 
+def explode_order_skus_tagged(lines: DataFrame, value: str = "value") -> DataFrame:
+    """One row per SKU token of a well-formed line and one row per malformed line, in one pass.
+
+    Columns ``order_id``, ``sku``, ``value`` and ``reason`` (null on SKU rows);
+    see :func:`tillroll.sinks.files.write_rows_and_quarantine`.
+    """
+    split = _split_lines(lines, value)
+    malformed = F.col("_skus").isNull()
+    tokens = F.when(malformed, F.array(F.lit(None).cast("string"))).otherwise(
+        split_drop_trailing_empty(F.col("_skus"), ":"))
+    return split.select("order_id", F.explode(tokens).alias("sku"), "value",
+                        F.when(malformed, F.lit("no SKU list after the order id")).alias("reason"))
+
+
 def regroup_order_skus(pairs: DataFrame) -> DataFrame:
     """One ``<order id> <sku>:<sku>...`` line per order, SKUs sorted, lines sorted by order id as text."""
     lists = sorted_joined(pairs, "order_id", "sku", ":", "skus", bucket=text_prefix("sku", 6))

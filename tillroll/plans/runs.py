@@ -266,15 +266,18 @@ def _typed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_search_device_log(spark: SparkSession, tables: str) -> DataFrame:
-    parsed = devices.search_device_log(_t(spark, tables, "device_log_lines"))
-    _quarantine(spark, tables, "search_device_log", parsed.quarantine)
-    return parsed.rows
+    out = job_output(spark, tables, "search_device_log")
+    tagged = devices.search_device_log_tagged(_t(spark, tables, "device_log_lines"))
+    write_rows_and_quarantine(tagged, ["device_id", "model"], out)
+    return read_rows(spark, out, ["device_id", "model"])
 
 
 def run_lookup_brands(spark: SparkSession, tables: str) -> DataFrame:
-    parsed = devices.parse_device_log(_t(spark, tables, "device_log_lines"))
-    _quarantine(spark, tables, "lookup_brands", parsed.quarantine)
-    return devices.lookup_brands(parsed.rows, _t(spark, tables, "model_brands"))
+    out = job_output(spark, tables, "lookup_brands")
+    columns = ["device_id", "model", "model_code", "brand"]
+    tagged = devices.lookup_brands_tagged(_t(spark, tables, "device_log_lines"), _t(spark, tables, "model_brands"))
+    write_rows_and_quarantine(tagged, columns, out)
+    return read_rows(spark, out, columns)
 
 
 def run_model_codes(spark: SparkSession, tables: str) -> DataFrame:
