@@ -159,17 +159,22 @@ def test_sessions_break_only_after_gaps_longer_than_the_limit(spark):
 
 
 def test_rows_and_quarantine_written_in_one_pass_match_the_split_form(spark, scratch):
-    from tillroll.sinks.files import read_quarantine, read_rows, write_rows_and_quarantine
+    from tillroll.sinks.files import write_rows_and_quarantine
     from tillroll.functions.devicelog import FIELDS
     df = lines(spark, LOG)
-    write_rows_and_quarantine(devices.device_log_typed_tagged(df), FIELDS, f"{scratch}/typed")
+    rows, bad = write_rows_and_quarantine(devices.device_log_typed_tagged(df), FIELDS, f"{scratch}/typed")
     split = devices.device_log_typed(df)
-    assert pairs_of(read_rows(spark, f"{scratch}/typed", FIELDS)) == pairs_of(split.rows)
-    assert pairs_of(read_quarantine(spark, f"{scratch}/typed")) == pairs_of(split.quarantine)
-    write_rows_and_quarantine(devices.parse_device_log_tagged(df), ["value", "device_id", "model"], f"{scratch}/p")
+    assert pairs_of(rows) == pairs_of(split.rows)
+    assert pairs_of(bad) == pairs_of(split.quarantine)
+    rows, bad = write_rows_and_quarantine(devices.parse_device_log_tagged(df), ["value", "device_id", "model"],
+                                          f"{scratch}/p")
     parsed = devices.parse_device_log(df)
-    assert pairs_of(read_rows(spark, f"{scratch}/p", ["value", "device_id", "model"])) == pairs_of(parsed.rows)
-    assert pairs_of(read_quarantine(spark, f"{scratch}/p")) == pairs_of(parsed.quarantine)
+    assert pairs_of(rows) == pairs_of(parsed.rows)
+    assert pairs_of(bad) == pairs_of(parsed.quarantine)
+    # Nothing matches: both outputs read back empty instead of failing.
+    rows, bad = write_rows_and_quarantine(devices.search_device_log_tagged(df, "no such text"), ["device_id"],
+                                          f"{scratch}/none")
+    assert rows.count() == 0 and bad.count() == 0
 
 
 def test_model_changes_inside_and_across_minutes(spark):
@@ -185,16 +190,17 @@ def test_model_changes_inside_and_across_minutes(spark):
 
 
 def test_tagged_explode_and_lookup_match_the_split_forms(spark, scratch):
-    from tillroll.sinks.files import read_quarantine, read_rows, write_rows_and_quarantine
+    from tillroll.sinks.files import write_rows_and_quarantine
     raw = lines(spark, ["1 a:b::", "2 a::b", "3 ::", "4 a extra", "5", "", "6 ", "7 a:a"])
-    write_rows_and_quarantine(order_skus.explode_order_skus_tagged(raw), ["order_id", "sku"], f"{scratch}/x")
+    rows, bad = write_rows_and_quarantine(order_skus.explode_order_skus_tagged(raw), ["order_id", "sku"],
+                                          f"{scratch}/x")
     split = order_skus.explode_order_skus(raw)
-    assert pairs_of(read_rows(spark, f"{scratch}/x", ["order_id", "sku"])) == pairs_of(split.rows)
-    assert pairs_of(read_quarantine(spark, f"{scratch}/x")) == pairs_of(split.quarantine)
+    assert pairs_of(rows) == pairs_of(split.rows)
+    assert pairs_of(bad) == pairs_of(split.quarantine)
     brands = spark.createDataFrame(BRANDS, "model_code string, brand string")
     log = lines(spark, LOG)
     cols = ["device_id", "model", "model_code", "brand"]
-    write_rows_and_quarantine(devices.lookup_brands_tagged(log, brands), cols, f"{scratch}/l")
+    rows, bad = write_rows_and_quarantine(devices.lookup_brands_tagged(log, brands), cols, f"{scratch}/l")
     expected = devices.lookup_brands(devices.parse_device_log(log).rows, brands)
-    assert pairs_of(read_rows(spark, f"{scratch}/l", cols)) == pairs_of(expected)
-    assert read_quarantine(spark, f"{scratch}/l").count() == 2
+    assert pairs_of(rows) == pairs_of(expected)
+    assert bad.count() == 2

@@ -15,7 +15,7 @@ from tillroll.plans import approximate, catalog, devices, exports, formats, orde
 from tillroll.schemas import RETAIL
 from tillroll.session import job_output
 from tillroll.functions.devicelog import FIELDS
-from tillroll.sinks.files import read_rows, write_files, write_rows_and_quarantine, write_text
+from tillroll.sinks.files import write_files, write_rows_and_quarantine, write_text
 from tillroll.sources.files import read_table_file
 
 
@@ -268,16 +268,16 @@ def _typed(spark: SparkSession, tables: str) -> DataFrame:
 def run_search_device_log(spark: SparkSession, tables: str) -> DataFrame:
     out = job_output(spark, tables, "search_device_log")
     tagged = devices.search_device_log_tagged(_t(spark, tables, "device_log_lines"))
-    write_rows_and_quarantine(tagged, ["device_id", "model"], out)
-    return read_rows(spark, out, ["device_id", "model"])
+    rows, _ = write_rows_and_quarantine(tagged, ["device_id", "model"], out)
+    return rows
 
 
 def run_lookup_brands(spark: SparkSession, tables: str) -> DataFrame:
     out = job_output(spark, tables, "lookup_brands")
     columns = ["device_id", "model", "model_code", "brand"]
     tagged = devices.lookup_brands_tagged(_t(spark, tables, "device_log_lines"), _t(spark, tables, "model_brands"))
-    write_rows_and_quarantine(tagged, columns, out)
-    return read_rows(spark, out, columns)
+    rows, _ = write_rows_and_quarantine(tagged, columns, out)
+    return rows
 
 
 def run_model_codes(spark: SparkSession, tables: str) -> DataFrame:
@@ -323,8 +323,8 @@ def run_approx_devices_per_model(spark: SparkSession, tables: str) -> DataFrame:
 def run_device_log_typed(spark: SparkSession, tables: str) -> DataFrame:
     out = job_output(spark, tables, "device_log_typed")
     tagged = devices.device_log_typed_tagged(_t(spark, tables, "device_log_lines"))
-    write_rows_and_quarantine(tagged, FIELDS, out)
-    return read_rows(spark, out, FIELDS)
+    rows, _ = write_rows_and_quarantine(tagged, FIELDS, out)
+    return rows
 
 
 # --- pricing and purchase rhythm ---------------------------------------------

@@ -109,30 +109,23 @@ QUARANTINE = "quarantine"
 
 def write_rows_and_quarantine(tagged: DataFrame, row_columns: list[str], path: str,
                               reason: str = "reason", value: str = "value",
-                              compression: str = "snappy") -> tuple[str, str]:
-    """Write parsed rows and quarantined lines from one pass over the input.
+                              compression: str = "snappy") -> tuple[DataFrame, DataFrame]:
+    """Write parsed rows and quarantined lines from one pass over the input; return both read back.
 
     ``tagged`` holds every input line once: the row columns, the raw ``value``
     and a ``reason`` that is null for a good row. One partitioned write puts
     good rows (``row_columns``) in ``<path>/_output=rows`` and bad lines
     (``value``, ``reason``) in ``<path>/_output=quarantine``, each a Parquet
-    folder of its own, so the input is read and parsed once. Read them back
-    with :func:`read_rows` and :func:`read_quarantine`.
+    folder of its own, so the input is read and parsed once. The written data
+    is read back with its schema, so an output with no rows reads as empty.
     """
     ok = F.col(reason).isNull()
     both = tagged.select(*[F.when(ok, F.col(c)).alias(c) for c in row_columns],
                          F.when(~ok, F.col(value)).alias("_q_value"), F.col(reason).alias("_q_reason"),
                          F.when(ok, F.lit(ROWS)).otherwise(F.lit(QUARANTINE)).alias("_output"))
     write_files(both, path, "parquet", compression, partition_by=["_output"])
-    return f"{path.rstrip('/')}/_output={ROWS}", f"{path.rstrip('/')}/_output={QUARANTINE}"
-
-
-def read_rows(spark, path: str, row_columns: list[str]) -> DataFrame:
-    """The good rows written by :func:`write_rows_and_quarantine`."""
-    return spark.read.parquet(f"{path.rstrip('/')}/_output={ROWS}").select(*row_columns)
-
-
-def read_quarantine(spark, path: str) -> DataFrame:
-    """The quarantined lines written by :func:`write_rows_and_quarantine`."""
-    return spark.read.parquet(f"{path.rstrip('/')}/_output={QUARANTINE}").select(
+    back = both.sparkSession.read.schema(both.schema).parquet(path)
+    rows = back.where(F.col("_output") == ROWS).select(*row_columns)
+    quarantine = back.where(F.col("_output") == QUARANTINE).select(
         F.col("_q_value").alias("value"), F.col("_q_reason").alias("reason"))
+    return rows, quarantine
