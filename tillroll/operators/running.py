@@ -12,23 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 4096
+# Rows per id range when the number of ranges is chosen from the data, and the
+# most ranges used (their summary is broadcast: 16 bytes per range at most).
+ROWS_PER_RANGE = 250_000
+MAX_RANGES = 1_000_000
 
 
 def max_of_smaller_ids(df: DataFrame, id_col: str, value_col: str, out: str,
-                       ranges: int = DEFAULT_RANGES) -> DataFrame:
+                       ranges: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value_col`` among rows whose ``id_col`` is strictly smaller.
 
     ``id_col`` must be a unique integer key. Null when no smaller id exists.
+    ``ranges`` defaults to one range per ``ROWS_PER_RANGE`` rows.
     """
-    bounds = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
+    bounds = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if bounds["lo"] is None:
         return df.withColumn(out, F.lit(None).cast(df.schema[value_col].dataType))
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    if ranges is None:
+        ranges = min(MAX_RANGES, max(1, -(-int(bounds["n"]) // ROWS_PER_RANGE)))
     width = max(1, -(-(hi - lo + 1) // ranges))
     ranged = df.withColumn("_range", F.floor((F.col(id_col) - F.lit(lo)) / F.lit(width)).cast("long"))
 
-    # At most `ranges` rows: the running maximum of all earlier ranges.
+    # At most `ranges` rows (bounded by MAX_RANGES): the running maximum of all earlier ranges.
     summary = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     before = F.broadcast(summary.select("_range", F.max("_range_max").over(earlier).alias("_before")))
