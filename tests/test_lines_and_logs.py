@@ -204,3 +204,18 @@ def test_tagged_explode_and_lookup_match_the_split_forms(spark, scratch):
     expected = devices.lookup_brands(devices.parse_device_log(log).rows, brands)
     assert pairs_of(rows) == pairs_of(expected)
     assert bad.count() == 2
+
+
+def test_device_windows_do_not_depend_on_session_time_zone(spark):
+    import datetime as dt
+    # 02:30 does not exist on 2014-03-09 in Los Angeles; it must stay an hour apart from 03:30.
+    rows = [(dt.datetime(2014, 3, 9, 2, 30), "d", "A"), (dt.datetime(2014, 3, 9, 3, 30), "d", "B")]
+    typed = spark.createDataFrame(rows, "logged_at timestamp_ntz, device_id string, model string")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        sessions = devices.device_sessions(typed).count()
+        changes = [tuple(r) for r in devices.device_model_changes(typed).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sessions == 2
+    assert changes == [("d", dt.datetime(2014, 3, 9, 3, 30), "A", "B")]

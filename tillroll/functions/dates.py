@@ -25,10 +25,25 @@ def datetime_of(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
+def millis_of(ts: Column) -> Column:
+    """Milliseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, from its date and clock fields.
+
+    Built from whole days plus the time of day, so no session time zone (and
+    no daylight-saving gap) is involved, unlike ``timestamp_diff``.
+    """
+    return (F.unix_date(ts.cast("date")).cast("long") * MILLIS_PER_DAY
+            + F.hour(ts).cast("long") * 3_600_000 + F.minute(ts).cast("long") * 60_000
+            + F.floor(F.date_part(F.lit("SECOND"), ts) * 1000).cast("long"))
+
+
+def minute_number(ts: Column) -> Column:
+    """Whole minutes from 1970-01-01 00:00 to a ``timestamp_ntz`` (no time zone involved)."""
+    return F.unix_date(ts.cast("date")).cast("long") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+
 def epoch_millis(text: Column) -> Column:
     """Milliseconds from 1970-01-01 00:00:00 to the stored date-time, both read as UTC."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MILLISECOND", epoch, datetime_of(text))
+    return millis_of(datetime_of(text))
 
 
 def day_of_epoch_millis(millis: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import millis_of, minute_number
 from tillroll.functions.devicelog import (FIELDS, METRICS, NOT_FOUND, log_fields, model_code,
                                           short_line_reason, typed_columns, typed_reason, with_fields)
 from tillroll.operators import bounded_broadcast
@@ -156,21 +157,22 @@ def device_sessions(typed: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     if gap_minutes < 1:
         raise ValueError("gap_minutes must be at least 1")
-    minutes = (typed.groupBy("device_id", F.date_trunc("minute", "logged_at").alias("_minute"))
+    minutes = (typed.groupBy("device_id", minute_number(F.col("logged_at")).alias("_minute"))
                .agg(F.min("logged_at").alias("_first"), F.max("logged_at").alias("_last"),
                     F.count(F.lit(1)).alias("_lines")))
     order = Window.partitionBy("device_id").orderBy("_minute")
-    gap = F.lit(int(gap_minutes) * 60)
-    previous_last = F.lag("_last").over(order)
+    gap_ms = F.lit(int(gap_minutes) * 60_000)
+    previous_last = F.lag(millis_of(F.col("_last"))).over(order)
     starts = F.when(previous_last.isNull(), F.lit(1)).when(
-        F.timestamp_diff("SECOND", previous_last, F.col("_first")) > gap, F.lit(1)).otherwise(F.lit(0))
+        millis_of(F.col("_first")) - previous_last > gap_ms, F.lit(1)).otherwise(F.lit(0))
     numbered = (minutes.withColumn("_start", starts)
                 .withColumn("_session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))))
     return (numbered.groupBy("device_id", "_session")
             .agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"),
                  F.sum("_lines").alias("lines"))
             .select("device_id", "session_start", "session_end", "lines",
-                    F.timestamp_diff("SECOND", F.col("session_start"), F.col("session_end")).alias("duration_seconds")))
+                    F.floor((millis_of(F.col("session_end")) - millis_of(F.col("session_start"))) / 1000)
+                    .cast("long").alias("duration_seconds")))
 
 
 def device_model_changes(typed: DataFrame) -> DataFrame:
@@ -186,8 +188,7 @@ def device_model_changes(typed: DataFrame) -> DataFrame:
     previous minute's last model, in a window that holds at most one row per
     calendar minute of a device, however many lines the device writes.
     """
-    minute = F.date_trunc("minute", "logged_at")
-    lines = typed.select("device_id", "logged_at", "model", minute.alias("_minute"))
+    lines = typed.select("device_id", "logged_at", "model", minute_number(F.col("logged_at")).alias("_minute"))
     in_minute = Window.partitionBy("device_id", "_minute").orderBy("logged_at", "model")
     whole_minute = in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = lines.select(
