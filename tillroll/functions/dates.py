@@ -57,8 +57,9 @@ def iso_day(date: Column) -> Column:
 
 
 def month_text(date: Column) -> Column:
-    """A date's month rendered ``yyyy-MM``."""
-    return F.date_format(date, "yyyy-MM")
+    """A date's month rendered ``yyyy-MM`` (from its fields; no time zone involved)."""
+    return F.concat(F.lpad(F.year(date).cast("string"), 4, "0"), F.lit("-"),
+                    F.lpad(F.month(date).cast("string"), 2, "0"))
 
 
 def month_bounds_millis(month: str) -> tuple[int, int]:
