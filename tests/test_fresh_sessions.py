@@ -37,3 +37,31 @@ def test_catalog_jobs_twice_in_fresh_sessions(scratch):
     second = run_once(scratch)
     assert first == second
     assert first[:3] == [first[3]] * 3
+
+
+SUBMIT = textwrap.dedent("""
+    import sys
+    from tillroll.session import build_session
+    from tillroll.sinks.catalog import create_database
+    from tillroll.sources.files import read_table_file
+    from tillroll.jobs.accounts_by_state import main
+    tables, base, staged = sys.argv[1:4]
+    spark = build_session("accounts-by-state", master="local[2]", log_level="ERROR",
+                          conf={"spark.ui.showConsoleProgress": "false"})
+    read_table_file(spark, tables, "accounts").write.mode("overwrite").parquet(staged)
+    create_database(spark, "devsh")
+    spark.catalog.createTable("devsh.accounts", path=staged, source="parquet")
+    sys.exit(main(["CA", "--base", base]))
+""")
+
+
+def test_account_export_application_end_to_end(spark, scratch):
+    from pyspark.sql import functions as F
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": root + os.pathsep + os.environ.get("PYTHONPATH", "")}
+    done = subprocess.run([sys.executable, "-c", SUBMIT, tables("sf0.001"), f"{scratch}/out", f"{scratch}/staged"],
+                          capture_output=True, text=True, env=env, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    expected = spark.read.parquet(f"{tables('sf0.001')}/accounts.parquet").where(F.col("state") == "CA").count()
+    assert spark.read.parquet(f"{scratch}/out/CA").count() == expected
+    assert os.listdir(f"{scratch}/out") == ["CA"]
