@@ -25,7 +25,7 @@ from tillroll.llm.words import Words, sequence_hashes, slices
 
 WINDOW = 50
 RUN = 8
-CROWDED = 1000  # documents from which a minimiser's windows get buckets of their own
+CROWDED = 20_000  # documents from which a minimiser's windows get buckets of their own; so many strings take about 10 MB
 
 
 def minimisers(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +146,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(out, schema=pa.schema([("doc_id", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]))
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """What is left of every text without the 50-word windows that start in a document with a smaller doc_id.
 
     Returns doc_id, n_words, n_removed and kept_sha256 (of the kept words,
@@ -158,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     whole = docs.mapInArrow(_digests, "doc_id long, n_words long, whole_sha256 string")
     keys = docs.where("doc_id is not null").mapInArrow(_keys, "key long, doc_id long")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("a < b").select(
-        "key", (F.col("n") > CROWDED).alias("crowded"))
+        "key", (F.col("n") > crowded).alias("crowded"))
     listed = keys.join(shared, "key").groupBy("doc_id").agg(
         F.collect_set(F.when(~F.col("crowded"), F.col("key"))).alias("shared"), F.collect_set(F.when(F.col("crowded"), F.col("key"))).alias("crowded"))
     suspects = docs.join(listed, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
