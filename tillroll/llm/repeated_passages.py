@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import Words, sequence_hashes, slices
+from tillroll.llm.words import SLICE_BYTES, Words, sequence_hashes, slices
 
 WINDOW = 50
 RUN = 8
@@ -63,9 +64,25 @@ def _digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts travel compressed, at less than half their size."""
+    press = zstandard.ZstdCompressor(level=3)
+    for b in batches:
+        texts = b.column("text").cast(pa.binary()).to_pylist()
+        yield b.set_column(1, "text", pa.array([press.compress(t or b"") for t in texts], pa.binary()))
+
+
+def _unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same texts in full, in parts of bounded size."""
+    press = zstandard.ZstdDecompressor()
+    for part in slices(batches, max_bytes=SLICE_BYTES // 4):
+        texts = pa.array([press.decompress(t).decode() for t in part.column("text").to_pylist()], pa.string())
+        yield pa.RecordBatch.from_arrays([texts if n == "text" else c for n, c in zip(part.schema.names, part.columns)], part.schema.names)
+
+
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Super-k-mers of the minimisers listed with each text, as strings of words joined by one space."""
-    for part in slices(batches):
+    for part in _unfold(batches):
         w = Words(part.column("text"))
         at, low = minimisers(w)
         if not len(at):
@@ -129,7 +146,7 @@ def _first_documents(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the words of repeated windows out of each text."""
-    for part in slices(batches):
+    for part in _unfold(batches):
         out: dict[str, list] = {"doc_id": [], "n_removed": [], "kept_sha256": []}
         for doc, text, found in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), part.column("found").to_pylist()):
             words = text.encode().split()
@@ -161,7 +178,7 @@ def remove_repeated_passages(docs: DataFrame, crowded: int = CROWDED) -> DataFra
         "key", (F.col("n") > crowded).alias("crowded"))
     listed = keys.join(shared, "key").groupBy("doc_id").agg(
         F.collect_set(F.when(~F.col("crowded"), F.col("key"))).alias("shared"), F.collect_set(F.when(F.col("crowded"), F.col("key"))).alias("crowded"))
-    suspects = docs.join(listed, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
+    suspects = docs.where("doc_id is not null").mapInArrow(_shrink, "doc_id long, text binary").join(listed, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
     packed = suspects.mapInArrow(_packed, "key long, packed binary, doc_id long, begin int").withColumn("print", F.xxhash64("packed")).withColumn("length", F.octet_length("packed"))
     distinct = packed.groupBy("key", "print", "length", "packed").agg(F.min("doc_id").alias("first"))
     firsts = distinct.repartition("key").sortWithinPartitions("key").mapInArrow(_buckets, "key long, print long, length int, firsts array<long>")
