@@ -19,6 +19,10 @@ SCRIPT = textwrap.dedent("""
     replica = catalog.replicate_categories(cats, location=location).count()
     names = catalog.category_names_table(cats).count()
     parted = catalog.partition_categories(cats).count()
+    kinds = {t.name: t.tableType for db in spark.catalog.listDatabases() for t in spark.catalog.listTables(db.name) if not t.isTemporary}
+    partitions = [c.name for t in kinds if "part" in t for c in spark.catalog.listColumns(t) if c.isPartition]
+    assert set(kinds.values()) == {"MANAGED"} and len(kinds) == 3, kinds
+    assert partitions == ["category_department_id"], partitions
     print(replica, names, parted, cats.count())
     spark.stop()
 """)
@@ -49,8 +53,8 @@ SUBMIT = textwrap.dedent("""
     spark = build_session("accounts-by-state", master="local[2]", log_level="ERROR",
                           conf={"spark.ui.showConsoleProgress": "false"})
     read_table_file(spark, tables, "accounts").write.mode("overwrite").parquet(staged)
-    create_database(spark, "devsh")
-    spark.catalog.createTable("devsh.accounts", path=staged, source="parquet")
+    create_database(spark, "shop")
+    spark.catalog.createTable("shop.accounts", path=staged, source="parquet")
     sys.exit(main(["CA", "--base", base]))
 """)
 

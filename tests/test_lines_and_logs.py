@@ -78,24 +78,24 @@ def test_sku_counts_and_pairs_match_brute_force(spark):
 
 
 LOG = [
-    "2014-03-15:10:10:31, Titanic 4000, dev-1, 58, 36, 39, 31, 15, 0, TRUE, enabled, enabled, 37.819722, -122.478611",
-    '"2014-03-15:10:11:00, iFruit 3A, dev-2, 1, 2, 3, 4, 5, 6, false, enabled, disabled, 37.8,-122.4"',
-    "2014-03-15:10:12:00, iFruit 3a, dev-2, 1, 2, 3, 4, 5, 6, FALSE, enabled, disabled, 37.8, -122.4",
-    "2014-03-15:10:13:00, Sorrento F33L, dev-3, 1, 2, 3, 4, 5, 6, TRUE, enabled, disabled, 37.8, -122.4",
+    "2014-02-03:04:05:06, Osprey 4000, dev-1, 12, 7, 44, 3, 90, 1, TRUE, enabled, enabled, 41.250000, -3.700000",
+    '"2014-03-15:10:11:00, Heron P2A, dev-2, 1, 2, 3, 4, 5, 6, false, enabled, disabled, 37.8,-122.4"',
+    "2014-03-15:10:12:00, Heron p2a, dev-2, 1, 2, 3, 4, 5, 6, FALSE, enabled, disabled, 37.8, -122.4",
+    "2014-03-15:10:13:00, Wren K77L, dev-3, 1, 2, 3, 4, 5, 6, TRUE, enabled, disabled, 37.8, -122.4",
     "2014-03-15:10:14:00, Tarn  4000, dev-4000",
     "2014-03-15:10:15:00, Solo",
     "",
-    "2014-02-30:10:15:00, iFruit 3A, dev-5, 1, 2, 3, 4, 5, 6, TRUE, enabled, disabled, 37.8, -122.4",
-    "2014-03-15:10:16:00, iFruit 3A, dev-5, 1, 2, x, 4, 5, 6, TRUE, enabled, disabled, 37.8, -122.4",
+    "2014-02-30:10:15:00, Heron P2A, dev-5, 1, 2, 3, 4, 5, 6, TRUE, enabled, disabled, 37.8, -122.4",
+    "2014-03-15:10:16:00, Heron P2A, dev-5, 1, 2, x, 4, 5, 6, TRUE, enabled, disabled, 37.8, -122.4",
 ]
 
-BRANDS = [("3A", "iFruit"), ("4000", "Ronin"), ("F33LL", "Sorrento")]
+BRANDS = [("P2A", "Heron"), ("4000", "Osprey"), ("K77LL", "Wren")]
 
 
 def test_device_lines_parse_quoted_and_reject_short(spark):
     parsed = devices.parse_device_log(lines(spark, LOG))
     got = sorted((r.device_id, r.model) for r in parsed.rows.collect())
-    assert ("dev-2", "iFruit 3A") in got and ("dev-4000", "Tarn  4000") in got and len(got) == 7
+    assert ("dev-2", "Heron P2A") in got and ("dev-4000", "Tarn  4000") in got and len(got) == 7
     assert parsed.quarantine.count() == 2
     hits = sorted(r.device_id for r in devices.search_device_log(lines(spark, LOG), "4000").rows.collect())
     assert hits == ["dev-1", "dev-4000"]
@@ -105,12 +105,12 @@ def test_brand_lookup_is_exact_and_case_sensitive(spark):
     rows = devices.parse_device_log(lines(spark, LOG)).rows
     brands = spark.createDataFrame(BRANDS, "model_code string, brand string")
     got = {(r.model, r.model_code): r.brand for r in devices.lookup_brands(rows, brands).collect()}
-    assert got[("iFruit 3A", "3A")] == "iFruit"
-    assert got[("iFruit 3a", "3a")] == "Record not found"
-    assert got[("Sorrento F33L", "F33L")] == "Record not found"
+    assert got[("Heron P2A", "P2A")] == "Heron"
+    assert got[("Heron p2a", "p2a")] == "Record not found"
+    assert got[("Wren K77L", "K77L")] == "Record not found"
     assert got[("Tarn  4000", " 4000")] == "Record not found"
     unknown = {r.model_code: r.lines for r in devices.unknown_model_codes(rows, brands).collect()}
-    assert unknown == {"3a": 1, "F33L": 1, " 4000": 1}
+    assert unknown == {"p2a": 1, "K77L": 1, " 4000": 1}
 
 
 def test_typed_lines_need_fourteen_valid_fields(spark):
@@ -122,7 +122,7 @@ def test_typed_lines_need_fourteen_valid_fields(spark):
     assert reasons == ["bad logged_at", "bad metric_3", "expected 14 fields, got 1", "expected 14 fields, got 2",
                        "expected 14 fields, got 3"]
     last = {r.device_id: (r.lines, r.last_model) for r in devices.device_last_seen(parsed.rows).collect()}
-    assert last["dev-2"] == (2, "iFruit 3a")
+    assert last["dev-2"] == (2, "Heron p2a")
 
 
 def test_approximate_distinct_devices_within_tolerance(spark):

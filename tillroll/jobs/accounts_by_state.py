@@ -2,7 +2,7 @@
 
 Usage::
 
-    spark-submit tillroll/jobs/accounts_by_state.py STATE --base PATH [--table devsh.accounts]
+    spark-submit tillroll/jobs/accounts_by_state.py STATE --base PATH [--table shop.accounts]
 
 Without a state the job prints its usage and exits with status 1. A state
 that is empty or not one plain path segment is rejected before any work.
@@ -14,14 +14,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-USAGE = "usage: accounts_by_state.py STATE --base PATH [--table devsh.accounts]"
+USAGE = "usage: accounts_by_state.py STATE --base PATH [--table shop.accounts]"
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace | None:
     parser = argparse.ArgumentParser(prog="accounts_by_state.py", add_help=True)
     parser.add_argument("state", nargs="?")
     parser.add_argument("--base", required=False)
-    parser.add_argument("--table", default="devsh.accounts")
+    parser.add_argument("--table", default="shop.accounts")
     args = parser.parse_args(argv)
     if args.state is None or args.base is None:
         return None

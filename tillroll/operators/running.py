@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import work_dir
+
 # Rows per id range when the number of ranges is chosen from the data, and the
 # most ranges used (their summary is broadcast: 16 bytes per range at most).
 ROWS_PER_RANGE = 250_000
@@ -25,14 +27,14 @@ def max_of_smaller_ids(df: DataFrame, id_col: str, value_col: str, out: str,
     ``id_col`` must be a unique integer key. Null when no smaller id exists.
     ``ranges`` defaults to one range per ``ROWS_PER_RANGE`` rows.
     """
-    bounds = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds["lo"] is None:
-        return df.withColumn(out, F.lit(None).cast(df.schema[value_col].dataType))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
     if ranges is None:
-        ranges = min(MAX_RANGES, max(1, -(-int(bounds["n"]) // ROWS_PER_RANGE)))
-    width = max(1, -(-(hi - lo + 1) // ranges))
-    ranged = df.withColumn("_range", F.floor((F.col(id_col) - F.lit(lo)) / F.lit(width)).cast("long"))
+        ranges = min(MAX_RANGES, max(1, -(-df.count() // ROWS_PER_RANGE)))
+    if ranges == 1:
+        return df.withColumn(out, F.max(value_col).over(Window.orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)))
+    # Range bounds come from a sample of the ids, so ranges are even whatever the ids' gaps.
+    # The checkpoint fixes them: a recomputed sample could cut elsewhere.
+    work_dir(df.sparkSession)
+    ranged = df.repartitionByRange(ranges, id_col).withColumn("_range", F.spark_partition_id()).checkpoint()
 
     # At most `ranges` rows (bounded by MAX_RANGES): the running maximum of all earlier ranges.
     summary = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,4 +83,6 @@ def read_exported_states(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The union of exported state folders read back, all eleven columns."""
     if not folders:
         return spark.createDataFrame([], schemas.ACCOUNTS)
-    return spark.read.schema(schemas.ACCOUNTS).parquet(*folders).select(*ACCOUNT_COLUMNS)
+    # Paths are patterns to the reader; a state such as ``C*`` names one folder.
+    exact = [re.sub(r"([*?{}\[\]\\])", r"\\\1", f) for f in folders]
+    return spark.read.schema(schemas.ACCOUNTS).parquet(*exact).select(*ACCOUNT_COLUMNS)

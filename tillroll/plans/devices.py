@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import millis_of, minute_number
-from tillroll.functions.devicelog import (FIELDS, METRICS, NOT_FOUND, log_fields, model_code,
+from tillroll.functions.devicelog import (FIELDS, METRICS, NOT_FOUND, model_code,
                                           short_line_reason, typed_columns, typed_reason, with_fields)
 from tillroll.operators import bounded_broadcast
 from tillroll.plans.order_skus import Parsed
@@ -29,8 +29,8 @@ def parse_device_log(lines: DataFrame, value: str = "value") -> Parsed:
 
 def parse_device_log_tagged(lines: DataFrame, value: str = "value") -> DataFrame:
     """Every line once: ``value``, ``device_id``, ``model`` and ``reason`` (null for a well-formed line)."""
-    fields = log_fields(F.col(value))
-    return lines.select(F.col(value).alias("value"), F.get(fields, 2).alias("device_id"),
+    fields = F.col("_fields")
+    return with_fields(lines, value).select(F.col(value).alias("value"), F.get(fields, 2).alias("device_id"),
                         F.get(fields, 1).alias("model"), short_line_reason(fields).alias("reason"))
 
 

@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.plans import retail
 from tillroll.session import work_dir
-from tillroll.sinks.files import write_files, write_json, write_text
+from tillroll.sinks.files import check_output, write_files, write_json, write_text
 from tillroll.sources.files import read_avro, read_delimited, read_delimited_text
 
 
-def materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame, out: str) -> DataFrame:
     """Compute ``df`` once into the session checkpoint folder, keeping its partitions and order.
 
     Used where a job both writes a result and returns it, so the plan is not
     run twice; the checkpoint is a reliable copy that survives executor loss.
+    The checkpoint no longer tells its inputs, so ``out`` is checked here.
     """
+    check_output(df, out)
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -107,13 +109,13 @@ def monthly_status_counts(spark: SparkSession, orders: DataFrame, out: str,
                           status: str = "SUSPECTED_FRAUD") -> DataFrame:
     """Orders -> per-month counts of one status, newest first, Snappy Parquet."""
     write_files(retail.monthly_status_counts(orders, status), out, "parquet", "snappy")
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).orderBy(F.desc("order_date"))
 
 
 def frequent_customers(spark: SparkSession, customers: DataFrame, orders: DataFrame, out: str,
                        pattern: str = "M%", more_than: int = 5) -> DataFrame:
     """Busiest matching customers, written as one gzip file of ``fname|lname|count`` lines in order."""
-    result = materialized(retail.frequent_customers(customers, orders, pattern, more_than))
+    result = materialized(retail.frequent_customers(customers, orders, pattern, more_than), out)
     write_text(retail.pipe_lines(result), out, "gzip", single_file=True)
     return result
 
@@ -167,7 +169,7 @@ def top_products_by_revenue(spark: SparkSession, categories: DataFrame, products
                             order_items: DataFrame, out: str, category: str = "Accessories",
                             n: int = 5) -> DataFrame:
     """Top products of a category name, written as ``category|product|revenue`` lines in rank order."""
-    result = materialized(retail.top_products_by_revenue(categories, products, order_items, category, n))
+    result = materialized(retail.top_products_by_revenue(categories, products, order_items, category, n), out)
     write_text(retail.pipe_lines(result), out, "none", single_file=True)
     return result
 
@@ -177,7 +179,8 @@ def order_lines_enriched(spark: SparkSession, orders: DataFrame, order_items: Da
                          out: str) -> DataFrame:
     """The wide order-line table written as Parquet partitioned by order month."""
     wide = retail.order_lines_enriched(orders, order_items, customers, products, categories)
-    write_files(wide, out, "parquet", "snappy", partition_by=["order_month"])
+    # Tasks hold whole months, or parts of a large one, so the number of files follows the data.
+    write_files(wide.hint("rebalance", "order_month"), out, "parquet", "snappy", partition_by=["order_month"])
     back = spark.read.parquet(out)
     return back.select(*wide.columns)
 

@@ -39,8 +39,15 @@ def orders_once(orders: DataFrame, *cols: str) -> DataFrame:
 
 
 def items_once(items: DataFrame, *cols: str) -> DataFrame:
-    """One row per order item (copies collapsed), keeping ``order_item_id`` and ``cols``."""
-    return one_row_per_key(items.select("order_item_id", *cols), "order_item_id")
+    """One row per order item (copies collapsed), keeping ``order_item_id`` and ``cols``.
+
+    Copies share their order, so with the order id among ``cols`` the items are
+    dealt by it, and per-order totals or joins that follow need no other shuffle.
+    """
+    kept = items.select("order_item_id", *cols)
+    if "order_item_order_id" in cols:
+        kept = kept.repartition("order_item_order_id")
+    return one_row_per_key(kept, "order_item_id")
 
 
 def item_totals_per_order(items: DataFrame) -> DataFrame:
@@ -213,8 +220,12 @@ def frequent_customers(customers: DataFrame, orders: DataFrame, pattern: str = "
 
 
 def pipe_lines(df: DataFrame, sep: str = "|") -> DataFrame:
-    """All columns joined by ``sep`` into one text line; a null part is skipped with its separator."""
-    return df.select(join_fields(sep, *df.columns).alias("value"))
+    """All columns joined by ``sep`` into one text line; a null part is skipped with its separator.
+
+    Doubles hold money here and are written with two decimals, never an exponent.
+    """
+    plain = df.select(*[F.col(c).cast("decimal(38,2)").alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+    return plain.select(join_fields(sep, *df.columns).alias("value"))
 
 
 def category_price_stats(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -447,14 +458,14 @@ def order_lines_enriched(orders: DataFrame, order_items: DataFrame, customers: D
     items = items_once(order_items, "order_item_order_id", "order_item_product_id", "order_item_quantity",
                        "order_item_product_price", "order_item_subtotal")
     # Customers meet orders (one row per order) before orders meet the larger item table,
-    # so item-level rows are shuffled by order id only.
+    # so item-level rows are shuffled by order id only, unless products outgrow a broadcast.
     custs = customers.select(F.col("customer_id").alias("_customer_ref"), "customer_id", "customer_state")
     head = (orders_once(orders, "order_date", "order_customer_id", "order_status")
             .select(F.col("order_id").alias("order_item_order_id"), day_of(F.col("order_date")).alias("order_date"),
                     "order_status", F.col("order_customer_id").alias("_customer_ref"))
             .join(custs, "_customer_ref", "left"))
     cats = _categories_small(categories, "category_id", "category_name")
-    prods = products.select("product_id", "product_name", F.col("product_category_id").alias("_category_ref"))
+    prods = bounded_broadcast(products.select("product_id", "product_name", F.col("product_category_id").alias("_category_ref")))
     return (items.join(head, "order_item_order_id")
             .join(prods, F.col("order_item_product_id") == F.col("product_id"), "left")
             .join(cats, F.col("_category_ref") == F.col("category_id"), "left")
@@ -478,17 +489,18 @@ def product_price_drift(products: DataFrame, order_items: DataFrame) -> DataFram
     one (distinct) order item: items, drifted_items (unit price differs from
     the product's current price) and max_abs_difference (largest absolute
     difference, exact, rounded half up to cents; 0 when none differ).
-    Items are compared per product before any aggregation, so the product
-    table is measured and broadcast when small and shuffled otherwise.
+    Items are counted per product and unit price first, so a product that sells
+    in every order meets its price in a few rows.
     """
     prices = bounded_broadcast(products.where(F.col("product_price").isNotNull())
                                .select(F.col("product_id").alias("order_item_product_id"), "product_price"))
-    items = items_once(order_items, "order_item_product_id", "order_item_product_price")
+    items = (items_once(order_items, "order_item_product_id", "order_item_product_price")
+             .groupBy("order_item_product_id", "order_item_product_price").agg(F.count(F.lit(1)).alias("n")))
     diff = F.abs(exact("order_item_product_price") - exact("product_price"))
     return (items.join(prices, "order_item_product_id")
             .groupBy(F.col("order_item_product_id").alias("product_id"))
-            .agg(F.count(F.lit(1)).alias("items"),
-                 F.count(F.when(diff != 0, F.lit(1))).alias("drifted_items"),
+            .agg(F.sum("n").alias("items"),
+                 F.sum(F.when(diff != 0, F.col("n")).otherwise(0)).alias("drifted_items"),
                  F.max(diff).alias("_max"))
             .select("product_id", "items", "drifted_items", cents(F.col("_max")).alias("max_abs_difference")))
 
@@ -551,4 +563,4 @@ def category_monthly_share(categories: DataFrame, products: DataFrame, orders: D
     month_total = F.sum(exact_revenue).over(Window.partitionBy("month"))
     return per_category.select(
         "month", "category_id", "category_name", revenue(F.col("revenue")).alias("revenue"),
-        F.when(month_total != 0, (exact_revenue / month_total).cast("double")).alias("share"))
+        F.when(month_total != 0, exact_revenue.cast("double") / month_total.cast("double")).alias("share"))

@@ -9,6 +9,7 @@ with the job's result. Jobs with a sink write under the session work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans import accounts as acc
 from tillroll.plans import approximate, catalog, devices, exports, formats, order_skus, retail
@@ -234,13 +235,13 @@ def _sku_pairs(spark: SparkSession, tables: str, job: str) -> DataFrame:
 def run_regroup_order_skus(spark: SparkSession, tables: str) -> DataFrame:
     out = job_output(spark, tables, "regroup_order_skus", "lines")
     write_text(order_skus.regroup_order_skus(_sku_pairs(spark, tables, "regroup_order_skus")), out, "none")
-    return spark.read.text(out)
+    return spark.read.text(out).orderBy(F.substring_index("value", " ", 1))
 
 
 def run_invert_order_skus(spark: SparkSession, tables: str) -> DataFrame:
     out = job_output(spark, tables, "invert_order_skus", "lines")
     write_text(order_skus.invert_order_skus(_sku_pairs(spark, tables, "invert_order_skus")), out, "none")
-    return spark.read.text(out)
+    return spark.read.text(out).orderBy(F.substring_index("value", " ", 1))
 
 
 def run_sku_order_counts(spark: SparkSession, tables: str) -> DataFrame:

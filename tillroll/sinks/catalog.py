@@ -3,16 +3,20 @@
 Every save replaces the table. With an in-memory catalog a fresh session does
 not know tables saved by an earlier session while their folders still exist,
 and Spark refuses to create a managed table over such a folder. The save then
-replaces the folder's content with an overwrite write and registers the table
-over it, so a rerun in a fresh session leaves the same rows, never doubled.
-With a persistent metastore the table is known and is simply overwritten.
+sets the folder aside under a new name and creates the table afresh, so that it
+stays managed and partitioned. With a persistent metastore the table is known
+and is simply overwritten. A table is never saved over its own input.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import PySparkException
 
+from tillroll.sinks.files import check_output
+
 
 def quote_name(name: str) -> str:
     """Backquote each part of a possibly qualified name."""
@@ -50,20 +54,25 @@ def _writer(df: DataFrame, fmt: str, compression: str | None, partition_by: list
     return writer
 
 
+def _set_aside(spark: SparkSession, location: str) -> None:
+    """Rename the folder that an earlier session left at a table's location; nothing is deleted."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    old = path(location)
+    old.getFileSystem(spark._jsc.hadoopConfiguration()).rename(old, path(f"{location}.replaced-{uuid.uuid4().hex[:12]}"))
+
+
 def _save_as_table(df: DataFrame, name: str, fmt: str, compression: str | None,
                    partition_by: list[str] | None, options: dict[str, str] | None = None) -> DataFrame:
     spark = df.sparkSession
+    location = managed_location(spark, name)
+    check_output(df, location)
     try:
         _writer(df, fmt, compression, partition_by, options).saveAsTable(name)
     except PySparkException as err:
         if "LOCATION_ALREADY_EXISTS" not in str(err):
             raise
-        # The folder is this table's own location, left by an earlier session.
-        location = managed_location(spark, name)
-        _writer(df, fmt, compression, partition_by, options).save(location)
-        columns = [c for c in df.columns if c not in (partition_by or [])] + list(partition_by or [])
-        schema = df.select(*columns).schema
-        spark.catalog.createTable(name, path=location, source=fmt, schema=schema, **(options or {}))
+        _set_aside(spark, location)
+        _writer(df, fmt, compression, partition_by, options).saveAsTable(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -82,6 +91,7 @@ def save_external_table(df: DataFrame, name: str, path: str, fmt: str = "parquet
     Dropping the table later leaves the files at ``path`` in place.
     """
     spark = df.sparkSession
+    check_output(df, path)
     (df.write.mode("overwrite").format(fmt).option("compression", compression)
      .option("path", path).saveAsTable(name))
     spark.catalog.refreshTable(name)

@@ -49,12 +49,26 @@ def _same_or_inside(inner: str, outer: str) -> bool:
     return i_path == o_path or i_path.startswith(o_path.rstrip("/") + "/")
 
 
+def scan_roots(df: DataFrame) -> list[str]:
+    """The files or folders that ``df`` 's scans were given, without listing what is in them."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(j).toString() for j in range(paths.size())]
+    return roots
+
+
 def check_output(df: DataFrame, path: str) -> None:
-    """Refuse an output folder that holds one of ``df`` 's input files or lies inside an input's folder."""
-    for f in df.inputFiles():
-        folder = f.rstrip("/").rsplit("/", 1)[0]
-        if _same_or_inside(f, path) or _same_or_inside(path, folder):
-            raise UnsafeOutputError(f"output {path} would overwrite or sit among input {f}")
+    """Refuse an output folder that holds one of ``df`` 's inputs or lies inside one.
+
+    A job that cuts its plan, for instance by a checkpoint, calls this before it does.
+    """
+    for root in scan_roots(df):
+        if _same_or_inside(root, path) or _same_or_inside(path, root):
+            raise UnsafeOutputError(f"output {path} would overwrite or sit among input {root}")
 
 
 def write_files(df: DataFrame, path: str, fmt: str, compression: str,

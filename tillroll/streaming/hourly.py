@@ -1,17 +1,15 @@
 """Streaming line and device counts per brand and hour of log time.
 
-The aggregation state holds, per (hour, brand), the line count and the set of
-device ids seen, so late lines still count in their own hour and distinct
-devices are exact. Each trigger emits only the groups it changed (update
-mode); they are appended to the result folder as a change log under
-``batch=<id>``, and :func:`read_hourly_brand_counts` keeps the newest version
-of every group. A watermark can bound the state for long-running streams, at
-the price of ignoring lines later than it.
+No state is kept between batches. Each micro-batch writes its line counts per
+hour, brand and device to ``batch=<id>``, replacing only that folder, and
+:func:`read_hourly_brand_counts` adds them up. So a line counts in its own hour
+however late it arrives, distinct devices are exact, and a batch replayed after
+a failure counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
@@ -21,11 +19,12 @@ from tillroll.functions.devicelog import NOT_FOUND, logged_at_of, model_code, wi
 from tillroll.plans.devices import brand_table
 from tillroll.sinks.files import write_files
 
-RESULT = StructType([
+# What a batch leaves behind: one row per hour, brand and device it saw.
+PARTIAL = StructType([
     StructField("window_start", TimestampNTZType(), True),
     StructField("brand", StringType(), True),
+    StructField("device_id", StringType(), True),
     StructField("lines", LongType(), True),
-    StructField("devices", LongType(), True),
 ])
 
 
@@ -43,23 +42,19 @@ def hourly_brand_rows(lines: DataFrame, model_brands: DataFrame) -> DataFrame:
 
 def start_device_brand_hourly(spark: SparkSession, source_dir: str, model_brands: DataFrame,
                               result_dir: str, checkpoint_dir: str, available_now: bool = False,
-                              interval: str | None = None, watermark: str | None = None,
+                              interval: str | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = hourly_brand_rows(reader.load(source_dir), model_brands)
-    if watermark:
-        rows = rows.withWatermark("logged_at", watermark)
-    counts = (rows.groupBy(F.window("logged_at", "1 hour").alias("w"), "brand")
-              .agg(F.count(F.lit(1)).alias("lines"), F.collect_set("device_id").alias("_devices")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(F.col("w.start").alias("window_start"), "brand", "lines",
-                               F.size("_devices").cast("long").alias("devices"))
-        write_files(changed, f"{result_dir}/batch={batch_id}", "parquet", "snappy")
+        counts = (hourly_brand_rows(batch, model_brands)
+                  .groupBy(F.date_trunc("hour", "logged_at").cast("timestamp_ntz").alias("window_start"), "brand", "device_id")
+                  .agg(F.count(F.lit(1)).alias("lines")))
+        write_files(counts, f"{result_dir}/batch={batch_id}", "parquet", "snappy")
 
-    writer = (counts.writeStream.queryName("device_brand_hourly").outputMode("update")
+    writer = (reader.load(source_dir).writeStream.queryName("device_brand_hourly")
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -69,12 +64,10 @@ def start_device_brand_hourly(spark: SparkSession, source_dir: str, model_brands
 
 
 def read_hourly_brand_counts(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The current counts: the newest emitted version of every (hour, brand) group."""
-    with_batch = StructType(RESULT.fields + [StructField("batch", LongType(), True)])
+    """Lines and distinct devices of every hour and brand, over all batches so far."""
     try:
-        log = spark.read.schema(with_batch).parquet(result_dir)
+        parts = spark.read.schema(PARTIAL).parquet(result_dir)
     except AnalysisException:
-        return spark.createDataFrame([], RESULT)
-    newest = Window.partitionBy("window_start", "brand").orderBy(F.desc("batch"))
-    return (log.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
-            .select(*RESULT.fieldNames()))
+        parts = spark.createDataFrame([], PARTIAL)
+    return (parts.groupBy("window_start", "brand", "device_id").agg(F.sum("lines").alias("lines"))
+            .groupBy("window_start", "brand").agg(F.sum("lines").alias("lines"), F.count("device_id").alias("devices")))
