@@ -31,6 +31,7 @@ SIMILAR = 0.8
 IN_TOUCH = 0.5  # estimated similarity from which a bucket's centre speaks for a document
 BLOCK = 1000
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
+_STEPS = mix(np.arange(1, 65, dtype=np.uint64))
 
 
 def bags(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +66,7 @@ def signatures(text: np.ndarray, runs: np.ndarray, count: np.ndarray, texts: int
         while len(t_):
             low = 0 if step == 0 else 1 << (step - 1)
             width = max(1, low)
-            seed = mix(mix(r_ + np.uint64(step)) + _GOLD)
+            seed = mix(r_ ^ _STEPS[step])
             at, c, s, time = t_, c_, seed, np.zeros(len(t_))
             while len(at):
                 s = mix(s + _GOLD)
