@@ -42,7 +42,7 @@ def test_single_file_outputs_keep_their_order(spark):
 
     top = [tuple(r) for r in runs.run_top_products_by_revenue(spark, base).collect()]
     folder = job_output(spark, base, "top_products_by_revenue")
-    assert text_lines(folder) == ["|".join(str(v) for v in r) for r in top]
+    assert text_lines(folder) == ["|".join(f"{v:.2f}" if isinstance(v, float) else str(v) for v in r) for r in top]
 
 
 def test_multi_file_outputs_are_ordered_across_files(spark):
