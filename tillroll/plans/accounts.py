@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -86,3 +86,27 @@ def read_exported_states(spark: SparkSession, folders: list[str]) -> DataFrame:
     # Paths are patterns to the reader; a state such as ``C*`` names one folder.
     exact = [re.sub(r"([*?{}\[\]\\])", r"\\\1", f) for f in folders]
     return spark.read.schema(schemas.ACCOUNTS).parquet(*exact).select(*ACCOUNT_COLUMNS)
+
+
+def accounts_active_by_month(accounts: DataFrame) -> DataFrame:
+    """Accounts opened, closed and active in every month between the first and last such event.
+
+    An account is active from the month it was created up to the month before
+    it was closed. Each account becomes at most two changes, which are summed
+    per month before anything is put in order.
+    """
+    month = lambda c: F.trunc(c, "month")
+    opened, closed = month("created_at"), month("closed_at")
+    lasted = F.coalesce(closed > opened, F.lit(False)) | closed.isNull()
+    change = lambda at, o, c, a: F.struct(at.alias("at"), F.lit(o).alias("opened"), F.lit(c).alias("closed"), a.cast("int").alias("change"))
+    per_month = (accounts.select(F.explode(F.array(
+        change(opened, 1, 0, F.when(lasted, 1).otherwise(0)),
+        change(closed, 0, 1, F.when(closed > opened, -1).otherwise(0)))).alias("e"))
+        .select("e.*").where(F.col("at").isNotNull())
+        .groupBy("at").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"), F.sum("change").alias("change")))
+    months = per_month.agg(F.min("at").alias("a"), F.max("at").alias("b")).where(F.col("a").isNotNull()).select(
+        F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("at"))
+    so_far = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)  # one row per month
+    return months.join(per_month, "at", "left").select(
+        F.date_format("at", "yyyy-MM").alias("month"), F.coalesce("opened", F.lit(0)).alias("opened"),
+        F.coalesce("closed", F.lit(0)).alias("closed"), F.sum(F.coalesce("change", F.lit(0))).over(so_far).alias("active"))

@@ -564,3 +564,21 @@ def category_monthly_share(categories: DataFrame, products: DataFrame, orders: D
     return per_category.select(
         "month", "category_id", "category_name", revenue(F.col("revenue")).alias("revenue"),
         F.when(month_total != 0, exact_revenue.cast("double") / month_total.cast("double")).alias("share"))
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered in each later month.
+
+    Orders become one row per customer and month before a customer's first
+    month is looked up, so no customer has more rows than there are months.
+    """
+    day = day_of(F.col("order_date"))
+    months = (orders.where(F.col("order_customer_id").isNotNull())
+              .select("order_customer_id", F.trunc(day, "month").alias("month")).where(F.col("month").isNotNull()).distinct())
+    first = F.min("month").over(Window.partitionBy("order_customer_id"))
+    number = lambda c: F.year(c) * 12 + F.month(c)
+    active = (months.withColumn("first", first)
+              .groupBy("first", (number("month") - number("first")).alias("months_later")).agg(F.count(F.lit(1)).alias("active")))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("first"))
+    return active.select(month_text(F.col("first")).alias("cohort_month"), "months_later", size.alias("cohort_size"), "active",
+                         (F.col("active") / size).alias("share"))

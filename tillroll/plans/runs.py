@@ -341,3 +341,13 @@ def run_customer_order_gaps(spark: SparkSession, tables: str) -> DataFrame:
 def run_category_monthly_share(spark: SparkSession, tables: str) -> DataFrame:
     return retail.category_monthly_share(_t(spark, tables, "retail_categories"), _t(spark, tables, "retail_products"),
                                          _t(spark, tables, "retail_orders"), _t(spark, tables, "retail_order_items"))
+
+
+# --- activity over time ------------------------------------------------------
+
+def run_accounts_active_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    return acc.accounts_active_by_month(_t(spark, tables, "accounts"))
+
+
+def run_customer_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return retail.customer_cohort_retention(_t(spark, tables, "retail_orders"))
