@@ -582,3 +582,36 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     size = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("first"))
     return active.select(month_text(F.col("first")).alias("cohort_month"), "months_later", size.alias("cohort_size"), "active",
                          (F.col("active") / size).alias("share"))
+
+
+def _fifths(rows: DataFrame, value: str, out: str, coarse: int) -> DataFrame:
+    """Add ``out``: 1 plus the whole part of five times the share of rows with a smaller ``value``.
+
+    Rows are counted per value; the counts are summed up inside groups of
+    ``coarse`` neighbouring values and over the groups, never over all rows.
+    """
+    counts = rows.groupBy(value).agg(F.count(F.lit(1)).alias("n")).withColumn("group", F.floor(F.col(value) / coarse))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    groups = counts.groupBy("group").agg(F.sum("n").alias("n")).select(
+        "group", F.coalesce(F.sum("n").over(before(Window.orderBy("group"))), F.lit(0)).alias("lower"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    inside = F.coalesce(F.sum("n").over(before(Window.partitionBy("group").orderBy(value))), F.lit(0))
+    scores = counts.withColumn("inside", inside).join(groups, "group").select(
+        value, (1 + F.expr("5 * (lower + inside) div total")).cast("int").alias(out))
+    return rows.join(scores, value)
+
+
+def customer_rfm_scores(customers: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much every ordering customer bought."""
+    dated = orders_once(orders, "order_customer_id", "order_date").withColumn("day", day_of(F.col("order_date")))
+    latest = F.lit(dated.agg(F.max("day")).first()[0]).cast("date")
+    per_customer = (dated.join(item_totals_per_order(order_items), "order_id", "left")
+                    .where(F.col("order_customer_id").isNotNull())
+                    .groupBy(F.col("order_customer_id").alias("customer_id"))
+                    .agg(F.max("day").alias("last"), F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("total"))
+                    .join(customers.select("customer_id"), "customer_id", "left_semi"))
+    rows = per_customer.select(
+        "customer_id", F.datediff(latest, "last").alias("days_since"), "orders", revenue(F.col("total")).alias("revenue"))
+    rows = rows.withColumn("_recent", -F.col("days_since")).withColumn("_cents", F.round(F.col("revenue") * 100).cast("long"))
+    for value, out, coarse in (("_recent", "recency_score", 1000), ("orders", "frequency_score", 1000), ("_cents", "revenue_score", 10_000)):
+        rows = _fifths(rows, value, out, coarse)
+    return rows.select("customer_id", "days_since", "orders", "revenue", "recency_score", "frequency_score", "revenue_score")

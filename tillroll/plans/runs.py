@@ -351,3 +351,7 @@ def run_accounts_active_by_month(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_customer_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     return retail.customer_cohort_retention(_t(spark, tables, "retail_orders"))
+
+
+def run_customer_rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
+    return retail.customer_rfm_scores(*(_t(spark, tables, f"retail_{t}") for t in ("customers", "orders", "order_items")))
