@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import accounts as acc
-from tillroll.plans import approximate, catalog, devices, exports, formats, order_skus, retail
+from tillroll.plans import (approximate, catalog, cleaning, devices, exports, formats, locations, order_skus, retail,
+                            sales_report, suggestions)
 from tillroll.schemas import RETAIL
 from tillroll.session import job_output
 from tillroll.functions.devicelog import FIELDS
@@ -355,3 +356,38 @@ def run_customer_cohort_retention(spark: SparkSession, tables: str) -> DataFrame
 
 def run_customer_rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
     return retail.customer_rfm_scores(*(_t(spark, tables, f"retail_{t}") for t in ("customers", "orders", "order_items")))
+
+
+# --- clean tables, free reports and what is bought together --------------------
+
+def run_retail_clean_tables(spark: SparkSession, tables: str) -> DataFrame:
+    out = job_output(spark, tables, "retail_clean_tables")
+    result = cleaning.clean_retail_tables(spark, {name: _t(spark, tables, name) for name in RETAIL}, f"{out}/tables")
+    write_files(result.report.coalesce(1), f"{out}/report", "json", "none")
+    return cleaning.dated_orders(result.tables["retail_orders"])
+
+
+def run_sales_report(spark: SparkSession, tables: str) -> DataFrame:
+    return sales_report.run_report(spark, {name.removeprefix("retail_"): _t(spark, tables, name) for name in RETAIL})
+
+
+def run_customer_product_suggestions(spark: SparkSession, tables: str, as_of: str = "2014-07-01", n: int = 5) -> DataFrame:
+    """Suggestions learned from purchases before ``as_of``; later purchases only go into the report of hit rates."""
+    out = job_output(spark, tables, "customer_product_suggestions")
+    products = _t(spark, tables, "retail_products")
+    write_files(suggestions.purchases(_t(spark, tables, "retail_customers"), _t(spark, tables, "retail_orders"),
+                                      _t(spark, tables, "retail_order_items"), products), f"{out}/purchases", "parquet", "snappy")
+    bought = spark.read.parquet(f"{out}/purchases")
+    before, later = bought.where(F.col("day") < F.lit(as_of)), bought.where(F.col("day") >= F.lit(as_of))
+    write_files(suggestions.suggest_products(before, products, n), f"{out}/suggestions", "parquet", "snappy")
+    suggested = spark.read.parquet(f"{out}/suggestions")
+    write_files(suggestions.suggestion_hit_rates(suggested, before, later, products), f"{out}/report", "json", "none")
+    return suggested
+
+
+def run_sku_association_rules(spark: SparkSession, tables: str) -> DataFrame:
+    return suggestions.sku_association_rules(order_skus.explode_order_skus(_t(spark, tables, "order_sku_lines")).rows)
+
+
+def run_device_location_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    return locations.location_clusters(_typed(spark, tables))

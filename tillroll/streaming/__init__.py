@@ -1,14 +1,15 @@
-"""Structured Streaming versions of the log and SKU jobs.
+"""Structured Streaming versions of the log, SKU and sales jobs.
 
-All three read new text files as they arrive in a folder and keep their
+All of them read new files as they arrive in a folder and keep their
 progress in a checkpoint folder, so a stopped query resumes where it left off.
 Outputs are written per micro-batch into ``batch=<id>`` folders with overwrite
 semantics: a batch replayed after a failure rewrites exactly its own folder,
-so each input line counts once across any number of restarts.
+so each input row counts once across any number of restarts.
 """
 
 from tillroll.streaming.ingest import (read_batches, start_device_log_ingest, start_order_sku_index)
+from tillroll.streaming.daily_sales import read_daily_sales, start_daily_sales
 from tillroll.streaming.hourly import read_hourly_brand_counts, start_device_brand_hourly
 
 __all__ = ["read_batches", "start_device_log_ingest", "start_order_sku_index",
-           "read_hourly_brand_counts", "start_device_brand_hourly"]
+           "read_hourly_brand_counts", "start_device_brand_hourly", "read_daily_sales", "start_daily_sales"]
