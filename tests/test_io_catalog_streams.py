@@ -44,6 +44,10 @@ def test_every_state_gets_its_own_folder_and_bad_states_are_quarantined(spark, s
     assert spark.read.parquet(f"{scratch}/out/ca").collect()[0].state == "ca"
     assert acc.read_exported_states(spark, folders).count() == 3
     assert spark.read.parquet(f"{scratch}/bad").count() == 5
+    # A second export replaces the folder of its own state only, and keeps the old one under another name.
+    assert acc.export_accounts_by_state(account_rows(spark, ["CA", "CA"]), f"{scratch}/out", f"{scratch}/stage", f"{scratch}/bad") == folders[:1]
+    assert acc.read_exported_states(spark, folders).count() == 4
+    assert sum(name.startswith("CA.replaced-") for name in os.listdir(f"{scratch}/out")) == 1
 
 
 def test_account_job_without_state_prints_usage(capsys):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillroll import schemas
 from tillroll.functions.money import cents, exact_sum
 from tillroll.functions.text import plain_path_segment
-from tillroll.sinks.files import write_files
+from tillroll.sinks.files import publish_partitions, write_files
 
 ACCOUNT_COLUMNS = schemas.ACCOUNTS.fieldNames()
 
@@ -50,33 +50,23 @@ def accounts_state_summary(accounts: DataFrame) -> DataFrame:
             .select("state", "accounts", "open_accounts", cents(F.col("_total")).alias("total_balance")))
 
 
-def export_accounts_by_state(accounts: DataFrame, base: str, staging: str, quarantine: str,
-                             parallelism: int = 8) -> list[str]:
+def export_accounts_by_state(accounts: DataFrame, base: str, staging: str, quarantine: str) -> list[str]:
     """Write every state's accounts to its own folder ``<base>/<state>``, replacing each.
 
-    One distributed pass writes all accounts to ``staging`` (a folder of this
-    run), partitioned by the folder they belong to; accounts whose state
-    cannot name a folder land in the null partition. The quarantine and each
-    state's folder are then filled from their own staged partition, read with
-    partition pruning, several states at a time. Returns the folders written.
+    All accounts are written once, below ``staging``, partitioned by the folder
+    they belong to; the finished folders then move into place, and those they
+    replace are set aside. Accounts whose state cannot name a folder go to
+    ``quarantine``. Returns the folders written.
     """
     spark = accounts.sparkSession
     folder = F.when(F.coalesce(plain_path_segment(F.col("state")), F.lit(False)), F.col("state"))
-    write_files(accounts.select(*ACCOUNT_COLUMNS).withColumn("_folder", folder), staging, "parquet", "snappy",
-                partition_by=["_folder"])
-
+    # Few files per state, also where many tasks hold its accounts; a large state has several.
+    dealt = accounts.select(*ACCOUNT_COLUMNS).withColumn("_folder", folder).hint("rebalance", "_folder")
+    run = write_files(dealt, f"{staging.rstrip('/')}/{uuid.uuid4().hex[:12]}", "parquet", "snappy", partition_by=["_folder"])
     staged_schema = StructType(schemas.ACCOUNTS.fields + [StructField("_folder", StringType(), True)])
-    staged = spark.read.schema(staged_schema).parquet(staging)
+    staged = spark.read.schema(staged_schema).parquet(run)
     write_files(staged.where(F.col("_folder").isNull()).select(*ACCOUNT_COLUMNS), quarantine, "parquet", "snappy")
-    # The folder names: one small row per distinct valid state, from the staged partition directories.
-    states = [r["_folder"] for r in staged.select("_folder").where(F.col("_folder").isNotNull())
-              .distinct().collect()]
-
-    def copy(state: str) -> str:
-        return export_accounts_in_state(staged.where(F.col("_folder") == F.lit(state)), base, state)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(copy, sorted(states)))
+    return publish_partitions(accounts, run, "_folder", base)
 
 
 def read_exported_states(spark: SparkSession, folders: list[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,14 +30,10 @@ FORMAT_CODECS = [
 # Ingest of delimited exports
 # --------------------------------------------------------------------------
 
-def conversion_failures(text: DataFrame, schema: StructType, table: str) -> DataFrame:
-    """Per column, how many non-null text values did not convert to the declared type (one pass)."""
-    counts = [F.count(F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(),
-                             F.lit(1))).alias(f.name) for f in schema.fields]
-    wide = text.agg(*counts)
-    stacked = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                                           F.col(f.name).alias("failed")) for f in schema.fields]))
-    return wide.select(stacked.alias("s")).select(F.lit(table).alias("table_name"), "s.column_name", "s.failed")
+def conversion_failures(schema: StructType) -> list[Column]:
+    """Per column, how many non-null text values do not convert to the declared type."""
+    return [F.count(F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(1))).alias(f.name)
+            for f in schema.fields]
 
 
 @dataclass
@@ -47,15 +43,19 @@ class Ingested:
 
 
 def ingest_delimited(spark: SparkSession, path: str, schema: StructType, sep: str, table: str,
-                     out: str) -> Ingested:
+                     out: str, multiline: bool = True) -> Ingested:
     """Read one headerless export by position as text, type it, write Parquet to ``out``.
 
     Values that do not convert become null; :attr:`Ingested.failures` counts
-    them per column. Returns the written table read back.
+    them per column, during the same pass. Without ``multiline`` no field may
+    hold a line break, and one large file is read by many tasks. Returns the
+    written table read back.
     """
-    text = read_delimited_text(spark, path, schema.fieldNames(), sep)
-    write_files(typed_from_text(text, schema), out, "parquet", "snappy")
-    return Ingested(spark.read.parquet(out), conversion_failures(text, schema, table))
+    text, seen = read_delimited_text(spark, path, schema.fieldNames(), sep, multiline), Observation()
+    write_files(typed_from_text(text.observe(seen, *conversion_failures(schema)), schema), out, "parquet", "snappy")
+    failures = spark.createDataFrame([(table, f.name, seen.get.get(f.name, 0)) for f in schema.fields],
+                                     "table_name string, column_name string, failed bigint")
+    return Ingested(spark.read.schema(schema).parquet(out), failures)
 
 
 def ingest_retail_exports(spark: SparkSession, exports: dict[str, str], out_base: str) -> dict[str, Ingested]:
@@ -63,7 +63,7 @@ def ingest_retail_exports(spark: SparkSession, exports: dict[str, str], out_base
     result = {}
     for table, path in exports.items():
         result[table] = ingest_delimited(spark, path, schemas.RETAIL[table], schemas.RETAIL_SEPARATORS[table],
-                                         table, f"{out_base.rstrip('/')}/{table}")
+                                         table, f"{out_base.rstrip('/')}/{table}", table in schemas.FREE_TEXT)
     return result
 
 

@@ -78,3 +78,6 @@ RETAIL_SEPARATORS = {
     "retail_products": ",",
     "retail_categories": ",",
 }
+
+# Tables whose text people type in, so that a field of an export may hold a line break.
+FREE_TEXT = {"retail_customers", "retail_products", "retail_categories"}

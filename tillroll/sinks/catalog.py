@@ -10,12 +10,10 @@ and is simply overwritten. A table is never saved over its own input.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import PySparkException
 
-from tillroll.sinks.files import check_output
+from tillroll.sinks.files import check_output, set_aside
 
 
 def quote_name(name: str) -> str:
@@ -54,13 +52,6 @@ def _writer(df: DataFrame, fmt: str, compression: str | None, partition_by: list
     return writer
 
 
-def _set_aside(spark: SparkSession, location: str) -> None:
-    """Rename the folder that an earlier session left at a table's location; nothing is deleted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    old = path(location)
-    old.getFileSystem(spark._jsc.hadoopConfiguration()).rename(old, path(f"{location}.replaced-{uuid.uuid4().hex[:12]}"))
-
-
 def _save_as_table(df: DataFrame, name: str, fmt: str, compression: str | None,
                    partition_by: list[str] | None, options: dict[str, str] | None = None) -> DataFrame:
     spark = df.sparkSession
@@ -71,7 +62,7 @@ def _save_as_table(df: DataFrame, name: str, fmt: str, compression: str | None,
     except PySparkException as err:
         if "LOCATION_ALREADY_EXISTS" not in str(err):
             raise
-        _set_aside(spark, location)
+        set_aside(spark, location)
         _writer(df, fmt, compression, partition_by, options).saveAsTable(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -8,9 +8,10 @@ is deleted: Spark would empty the folder first and then fail, losing the input.
 from __future__ import annotations
 
 import os
-from urllib.parse import urlparse
+import uuid
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -71,6 +72,37 @@ def check_output(df: DataFrame, path: str) -> None:
             raise UnsafeOutputError(f"output {path} would overwrite or sit among input {root}")
 
 
+def set_aside(spark: SparkSession, location: str) -> None:
+    """Rename the folder at ``location``, if there is one; nothing is deleted."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    old = path(location)
+    files = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(old):
+        files.rename(old, path(f"{location}.replaced-{uuid.uuid4().hex[:12]}"))
+
+
+def publish_partitions(df: DataFrame, written: str, column: str, base: str) -> list[str]:
+    """Move each partition folder ``<written>/<column>=<value>`` to ``<base>/<value>``; return the new folders.
+
+    A folder already there is set aside. ``df`` is what was written: none of its
+    inputs may lie where a folder goes. The partition of null values stays.
+    """
+    spark = df.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(written).getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path(written))]
+    moves = {n: f"{base.rstrip('/')}/{unquote(n.split('=', 1)[1])}" for n in sorted(names)
+             if n.startswith(f"{column}=") and not n.endswith("=__HIVE_DEFAULT_PARTITION__")}
+    for target in moves.values():
+        check_output(df, target)
+    files.mkdirs(path(base))
+    for name, target in moves.items():
+        set_aside(spark, target)
+        if not files.rename(path(f"{written}/{name}"), path(target)):
+            raise OSError(f"could not move {written}/{name} to {target}")
+    return list(moves.values())
+
+
 def write_files(df: DataFrame, path: str, fmt: str, compression: str,
                 single_file: bool = False, partition_by: list[str] | None = None,
                 options: dict[str, str] | None = None) -> str:
