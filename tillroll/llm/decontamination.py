@@ -129,8 +129,10 @@ def _search(docs: DataFrame, items: Items, enough: float) -> DataFrame:
         seen[r["run"]] = r["n"]
     # The rarer half of each item's runs, and all that are as rare as the last of them.
     often = seen[np.searchsorted(runs, items.runs)]
-    limit = np.array([np.sort(often[items.item == i])[(n - 1) // 2] if (n := np.count_nonzero(items.item == i)) else 0 for i in range(len(items.ids))])
-    rare = often <= limit[items.item] if len(runs) else np.zeros(0, bool)
+    own = np.bincount(items.item, minlength=len(items.ids))
+    middle = np.cumsum(own) - own + np.maximum(own - 1, 0) // 2
+    limit = np.append(often[np.lexsort((often, items.item))], 0)[middle]
+    rare = often <= limit[items.item]
     seeds, owner, place = items.runs[rare], items.item[rare], items.place[rare]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 SIMILAR = 0.8
 IN_TOUCH = 0.5  # estimated similarity from which a bucket's centre speaks for a document
-BLOCK = 1000
+BLOCK, BLOCK_WORDS = 1000, 20_000_000  # documents, and their words, in one block of a group; two blocks meet in a task
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 _STEPS = mix(np.arange(1, 65, dtype=np.uint64))
 
@@ -216,9 +216,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             yield p.select(["x", "y"]).filter(pa.array((s == t).sum(1) >= IN_TOUCH * PLACES))
 
     clusters = components(pairs.mapInArrow(near, "x long, y long"))
-    sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "root").select(F.col("node").alias("doc_id"), F.col("root").alias("cluster"), "blocks")
-    bagged = rows.join(members.join(sketch.select("doc_id", "signature"), "doc_id"), "doc_id").select("doc_id", "cluster", "blocks", "signature", "text").mapInArrow(
+    known = clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).join(sketch.select("doc_id", "words", "signature"), "doc_id")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("words") / BLOCK_WORDS)).cast("int")
+    members = known.join(known.groupBy("cluster").agg(blocks.alias("blocks")), "cluster").select("doc_id", "cluster", "blocks", "signature")
+    bagged = rows.join(members, "doc_id").select("doc_id", "cluster", "blocks", "signature", "text").mapInArrow(
         _elements, "doc_id long, cluster long, blocks int, signature binary, elements binary")
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     meets = bagged.withColumn("block", own).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(

@@ -155,19 +155,19 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 6000)
     return train(np.concatenate(bags).astype(np.float64), first, rows.column("quality").to_numpy().astype(float))
 
 
-def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``docs`` with a column score: 0 to 1, higher when the text is likelier of good quality.
+def score_quality(docs: DataFrame, model: Model | None, column: str = "score") -> DataFrame:
+    """``docs`` with a score in ``column``: 0 to 1, higher when the text is likelier of good quality.
 
     Null and empty texts are scored as a passage without words. Without a
     model every score is 0.5. All other columns pass through unchanged.
     """
     if model is None:
-        return docs.withColumn("score", F.lit(0.5))
+        return docs.withColumn(column, F.lit(0.5))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             p = _forward(model, *passages(part.column("text")))["p"]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(p.astype(float))], [*part.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(p.astype(float))], [*part.schema.names, column])
 
-    kept = docs.drop("score")
-    return kept.mapInArrow(score, kept.withColumn("score", F.lit(0.0)).schema)
+    kept = docs.drop(column)
+    return kept.mapInArrow(score, kept.withColumn(column, F.lit(0.0)).schema)

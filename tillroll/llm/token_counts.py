@@ -6,6 +6,10 @@ leaves holds characters and tokens of every subtree. An edit descends to the
 leaves it touches; these, with the text around the edit that they hold, are
 encoded again, and the sums above them updated. All other leaves keep their
 counts, and the total is the tree's root.
+
+``build_trees`` gives every document its leaves once, to be stored beside the
+text. ``edit_trees`` takes stored leaves and new edits, and gives the leaves to
+store next.
 """
 
 from __future__ import annotations
@@ -50,6 +54,12 @@ class TokenTree:
     def tokens(self) -> int:
         return int(self.sums[1, 1])
 
+    @property
+    def leaves(self) -> np.ndarray:
+        """Characters and tokens of every leaf that holds text."""
+        rows = self.sums[self.size:]
+        return rows[rows[:, 0] > 0]
+
     def leaf_at(self, char: int) -> tuple[int, int]:
         """Number and first character of the leaf that holds ``char``; past the end, the last leaf with text."""
         i, start = 1, 0
@@ -98,33 +108,69 @@ def edit(text: str, tree: TokenTree, begin: int, length: int, new: str, encoding
     return text[:low] + region + text[high:], len(region)
 
 
-def count_tokens(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Tokens of every text before and after its edits.
-
-    ``docs`` has doc_id, text and edits: an array of (begin, length, text) in
-    characters, each applied to the result of those before; places beyond the
-    text count as its end. Returns doc_id, tokens, edited_tokens and
-    encoded_chars, the characters that the edits made necessary to encode. Null
-    texts count as empty, null edits as none. ``ranks_path`` names a byte-level
-    BPE rank file on the machine that plans the job; its content goes along.
+def _ranks(path: str | None) -> bytes:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        return f.read()
+
+
+def build_trees(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """``docs`` with the leaves of every text: leaf_chars and leaf_tokens, two arrays of equal length.
+
+    Null and empty texts have no leaves. All other columns pass through; older
+    leaves are replaced. ``ranks_path`` names a byte-level BPE rank file on the
+    machine that plans the job; its content goes along.
+    """
+    ranks = _ranks(ranks_path)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = _encoding(ranks)
+        for part in slices(batches):
+            leaves = [encode_leaves(text or "", encoding) for text in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(x, pa.list_(pa.int32())) for x in zip(*leaves))],
+                                             [*part.schema.names, "leaf_chars", "leaf_tokens"])
+
+    kept = docs.drop("leaf_chars", "leaf_tokens")
+    none = F.lit(None).cast("array<int>")
+    return kept.mapInArrow(build, kept.withColumn("leaf_chars", none).withColumn("leaf_tokens", none).schema)
+
+
+def edit_trees(trees: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """Apply edits to texts whose leaves are known, and encode only what the edits touch.
+
+    ``trees`` has doc_id, text, leaf_chars, leaf_tokens and edits: an array of
+    (begin, length, text) in characters, each applied to the result of those
+    before; places beyond the text count as its end. Returns doc_id, the new text
+    and leaves, tokens and edited_tokens (before and after the edits), and
+    encoded_chars, the characters encoded. Null edits count as none; a null text
+    counts as empty, and stays null unless something is edited.
     """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as f:
-        ranks = f.read()
+    ranks = _ranks(ranks_path)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
         for part in slices(batches):
             rows = []
-            for text, edits in zip(part.column("text").to_pylist(), part.column("edits").to_pylist()):
-                text = text or ""
-                tree = TokenTree(*encode_leaves(text, encoding))
+            for text, chars, tokens, edits in zip(*(part.column(c).to_pylist() for c in ("text", "leaf_chars", "leaf_tokens", "edits"))):
+                tree = TokenTree(chars, tokens)
                 before, encoded = tree.tokens, 0
                 for e in edits or []:
-                    text, n = edit(text, tree, e["begin"] or 0, e["length"] or 0, e["text"] or "", encoding)
+                    text, n = edit(text or "", tree, e["begin"] or 0, e["length"] or 0, e["text"] or "", encoding)
                     encoded += n
-                rows.append((before, tree.tokens, encoded))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(x, pa.int64()) for x in zip(*rows))],
-                                             ["doc_id", "tokens", "edited_tokens", "encoded_chars"])
+                rows.append((text, *tree.leaves.T, before, tree.tokens, encoded))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(x, kind) for x, kind in zip(zip(*rows), kinds))], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text", "edits").mapInArrow(count, "doc_id long, tokens long, edited_tokens long, encoded_chars long")
+    names = ["doc_id", "text", "leaf_chars", "leaf_tokens", "tokens", "edited_tokens", "encoded_chars"]
+    kinds = [pa.string(), *[pa.list_(pa.int32())] * 2, *[pa.int64()] * 3]
+    return trees.select(F.col("doc_id").cast("long"), "text", "leaf_chars", "leaf_tokens", "edits").mapInArrow(
+        apply, "doc_id long, text string, leaf_chars array<int>, leaf_tokens array<int>, tokens long, edited_tokens long, encoded_chars long")
+
+
+def count_tokens(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """Tokens of every text before and after its edits, for documents without stored leaves.
+
+    ``docs`` has doc_id, text and edits as for ``edit_trees``. Returns doc_id,
+    tokens, edited_tokens and encoded_chars, the characters that the edits made
+    necessary to encode.
+    """
+    trees = build_trees(docs.select("doc_id", "text", "edits"), ranks_path)
+    return edit_trees(trees, ranks_path).select("doc_id", "tokens", "edited_tokens", "encoded_chars")
