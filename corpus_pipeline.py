@@ -19,17 +19,33 @@ from tillroll.llm.secrets import learn_secrets, redact_secrets
 from tillroll.session import job_output
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose quality score is at least one half; the labels in ``tables`` teach the score."""
+    score = unused(docs, "score")
     model = learn_quality(docs, table(spark, tables, "labels"))
-    return score_quality(docs, model).where("score >= 0.5").select(docs.columns)
+    return score_quality(docs, model, score).where(F.col(score) >= 0.5).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of every class of near copies."""
+    """The document with the smallest id of every class of near copies; a row that occurs twice stays once.
+
+    Documents without an id all stay.
+    """
     table(spark, tables, "documents")
     copies = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.select("doc_id").where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -45,11 +61,16 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The mix itself: each document as often as its source's weight asks for, numbered in ``copy`` from 1."""
+    """The mix itself: each document as often as its source's weight asks for, numbered from 1 in a new column ``copy``.
+
+    Documents without words are left out.
+    """
     table(spark, tables, "documents")
-    times = (mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("id"))
-             .agg(F.max(F.expr("taken div size")).cast("int").alias("times")))
-    return docs.join(times, F.col("doc_id").eqNullSafe(F.col("id"))).select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
+    mix = unused(docs, "mix")
+    times = (mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("taken div size")).cast("int").alias("times"))
+             .select(F.struct("doc_id", "times").alias(mix)))
+    return docs.join(times, F.col("doc_id").eqNullSafe(F.col(mix)["doc_id"])).select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), F.col(mix)["times"])).alias(unused(docs, "copy")))
 
 
 STAGES = [
