@@ -1,9 +1,9 @@
 """Find benchmark items in training documents, edited and paraphrased copies included.
 
-Three-word runs of the benchmark are counted over the whole corpus; the rarer
-half of each item's runs are its seeds. A document that holds a seed is aligned
-with the item around it (Smith-Waterman over words), and the alignment's score,
-as a share of the item's own, tells how much of the item the document repeats.
+Every three-word run of an item is a seed, as edits may leave any of them. A
+document that holds a seed is aligned with the item around it (Smith-Waterman
+over words), unless too few of the item's words are there at all. The alignment's
+score, as a share of the item's own, tells how much of the item the document repeats.
 """
 
 from __future__ import annotations
@@ -116,35 +116,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, enough: float = ENOUGH, bl
 def _search(docs: DataFrame, items: Items, enough: float) -> DataFrame:
     runs = np.unique(items.runs)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = _filter(runs), np.zeros(len(runs), np.int64)
-        for part in slices(batches):
-            total += np.bincount(np.searchsorted(runs, _hits(Words(part.column("text"), plain=True), runs, table)[1]), minlength=len(runs))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["run", "n"])
-
-    # As many rows as the block of items has runs, whatever the corpus holds.
-    seen = np.zeros(len(runs), np.int64)
-    for r in docs.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).collect():
-        seen[r["run"]] = r["n"]
-    # The rarer half of each item's runs, and all that are as rare as the last of them.
-    often = seen[np.searchsorted(runs, items.runs)]
-    own = np.bincount(items.item, minlength=len(items.ids))
-    middle = np.cumsum(own) - own + np.maximum(own - 1, 0) // 2
-    limit = np.append(often[np.lexsort((often, items.item))], 0)[middle]
-    rare = often <= limit[items.item]
-    seeds, owner, place = items.runs[rare], items.item[rare], items.place[rare]
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _filter(seeds)
+        table = _filter(runs)
         for part in slices(batches):
             w = Words(part.column("text"), plain=True)
-            at, own = _hits(w, seeds, table)
-            low, high = np.searchsorted(seeds, own, "left"), np.searchsorted(seeds, own, "right")
+            at, own = _hits(w, runs, table)
+            low, high = np.searchsorted(items.runs, own, "left"), np.searchsorted(items.runs, own, "right")
             each = np.repeat(np.arange(len(at)), high - low)
             which = np.arange(len(each)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[each]
-            text, item = w.text_of[at[each]], owner[which]
-            guess = at[each] - place[which]  # where the item would begin
+            text, item = w.text_of[at[each]], items.item[which]
+            guess = at[each] - items.place[which]  # where the item would begin
             order = np.lexsort((guess, item, text))
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
             done = (-1, -1, -1)
@@ -152,8 +133,11 @@ def _search(docs: DataFrame, items: Items, enough: float) -> DataFrame:
                 n = len(items.words[i])
                 if (t, i) == done[:2] and g <= done[2] or best.get((t, i), (0,))[0] == 1:
                     continue
-                a, b = max(int(w.first[t]), g - n // 2), min(int(w.first[t + 1]), g + 2 * n)
+                spare = int(2 * n * (1 - enough) / GAP) + 1  # a copy with more words added scores too low
+                a, b = max(int(w.first[t]), g - spare), min(int(w.first[t + 1]), g + n // 4 + n + spare)
                 done = (t, i, g + n // 4)  # the window holds copies that begin up to here
+                if np.isin(items.words[i], w.hashes[a:b]).sum() < enough * n:
+                    continue  # even if all of them matched, the score would be too low
                 score, x, y = alignment(items.words[i], w.hashes[a:b])
                 if score >= enough and score > best.get((t, i), (0,))[0]:
                     best[t, i] = score, a + x - int(w.first[t]), a + y - int(w.first[t])
