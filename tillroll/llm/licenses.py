@@ -1,10 +1,9 @@
-"""Find licence notices by conditional compression and confirm them word by word.
+"""Find licence notices word by word and rank them by conditional compression.
 
-A notice compresses to almost nothing once the right template serves as the
-compressor's dictionary, also when its line breaks or a few words differ. Lines
-that speak of rights are the candidate blocks; each is compressed with every
-template, the largest savings win, and the winners' exact wording differences
-decide.
+The text around words that speak of rights is compared with every template,
+whatever its line breaks; the exact wording differences decide. A notice
+compresses to almost nothing once the right template serves as the compressor's
+dictionary, so of notices that overlap the one that saves most bytes stays.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import difflib
 import re
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,28 +46,37 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "proprietary": ["All rights reserved."],
 }
-_TRIGGER = r"(?i)licen[cs]|copyright|rights reserved|redistribut|hereby granted|free software|creative commons"
+_TRIGGER = r"(?i)licen[cs]|copyright|rights\W+reserved|redistribut|hereby\W+granted|free\W+software|creative\W+commons"
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
-LONGEST_BLOCK = 1500  # a notice's line is shorter; longer lines are cut around the words that gave them away
+LONGEST_BLOCK = 20_000  # characters compared at once; longer stretches are cut into blocks that overlap
 FOUND = "doc_id long, begin int, end int, license string, saving double, missing array<string>, added array<string>"
 
 
-def blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Begin and end of every line that speaks of rights; of a very long line, the sentences around those words."""
-    done = 0
+class Notice(NamedTuple):
+    """A confirmed notice: its place, licence, bytes and share saved by the template, and wording differences."""
+
+    begin: int
+    end: int
+    name: str
+    saved: int
+    saving: float
+    missing: list[str]
+    added: list[str]
+
+
+def blocks(text: str, around: int) -> Iterator[tuple[int, int]]:
+    """Begin and end of the text up to ``around`` characters from words that speak of rights."""
+    low = high = -1
     for m in re.finditer(_TRIGGER, text):
-        if m.start() < done:
+        a, b = max(0, m.start() - around), min(len(text), m.end() + around)
+        if low >= 0 and a <= high and b - low <= LONGEST_BLOCK:
+            high = b
             continue
-        low = max(text.rfind("\n", done, m.start()) + 1, done)
-        high = text.find("\n", m.end())
-        high = len(text) if high < 0 else high
-        if high - low > LONGEST_BLOCK:
-            dot = max((text.rfind(x, low, m.start()) + 2 for x in (". ", "! ", "? ")), default=low)
-            low = max(low, dot if dot >= 2 else low, m.start() - LONGEST_BLOCK // 2)
-            stop = re.compile(r"[.!?;:](?=\s|$)").search(text, m.end(), min(high, m.end() + LONGEST_BLOCK // 2))
-            high = stop.end() if stop else min(high, m.end() + LONGEST_BLOCK // 2)
+        if low >= 0:
+            yield low, high
+        low, high = a, b
+    if low >= 0:
         yield low, high
-        done = high
 
 
 class Templates:
@@ -80,53 +89,89 @@ class Templates:
             for t in texts:
                 raw = zstandard.ZstdCompressionDict(t.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 self.each.append((name, _WORD.findall(t.lower()), zstandard.ZstdCompressor(level=3, dict_data=raw)))
-
-    def match(self, block: str, best: int = 3) -> tuple[str, float, list[str], list[str]] | None:
-        """Licence, saving, missing and added words of the template whose wording is nearest, if it is near enough.
-
-        Of the ``best`` templates by saving, one is confirmed when at most a
-        fifth of its words are missing and none of the differing words holds a
-        digit or stands for a condition such as NC; these make another licence.
-        """
-        data = block.encode("utf-8", "replace")
-        alone = len(self.plain.compress(data))
-        savings = sorted(((1 - len(c.compress(data)) / alone, name, words) for name, words, c in self.each), key=lambda x: (-x[0], x[1]))
-        words, found = _WORD.findall(block.lower()), []
-        for saving, name, own in savings[:best]:
-            steps = [s for s in difflib.SequenceMatcher(None, own, words, autojunk=False).get_opcodes() if s[0] != "equal"]
-            missing = [w for _, a, b, _, _ in steps for w in own[a:b]]
-            # Words before and after the notice are the text around it.
-            added = [w for _, a, b, c, d in steps if 0 < a and b < len(own) or a < b for w in words[c:d]]
-            telling = [w for w in missing + added if re.search(r"\d|^by|^(nc|sa|nd|lesser|affero|mit|apache|gnu|bsd)$", w)]
-            if len(missing) <= len(own) / 5 and not telling:
-                found.append((len(missing) + len(added), -len(own), -saving, name, missing, added))
-        if not found:
-            return None
-        _, _, saving, name, missing, added = min(found)
-        return name, -saving, missing, added
+        # Indents and comment signs make a notice longer than its template.
+        self.around = 4 * max((len(t) for texts in templates.values() for t in texts), default=0)
+
+    def notices(self, text: str) -> list[Notice]:
+        """All notices in a text, in order; of those that overlap, the one whose template saves most bytes."""
+        found: set[tuple[int, int, int]] = set()
+        every = []
+        for low, high in blocks(text, self.around):
+            places = [(m.start() + low, m.end() + low) for m in _WORD.finditer(text[low:high])]
+            words = [text[a:b].lower() for a, b in places]
+            have, matcher = set(words), difflib.SequenceMatcher(None, [], words, autojunk=False)
+            for k, (name, own, press) in enumerate(self.each):
+                if sum(w not in have for w in own) > len(own) / 5:
+                    continue
+                matcher.set_seq1(own)
+                for a, b, missing, added in _confirmed(matcher, own, words):
+                    begin, end = places[a][0], places[b - 1][1]
+                    if (k, begin, end) not in found:
+                        found.add((k, begin, end))
+                        data = " ".join(text[begin:end].split()).encode("utf-8", "replace")
+                        alone, saved = len(self.plain.compress(data)), len(self.plain.compress(data)) - len(press.compress(data))
+                        every.append(Notice(begin, end, name, saved, saved / alone, missing, added))
+        kept: list[Notice] = []
+        for n in sorted(every, key=lambda n: (-n.saved, len(n.missing) + len(n.added), n.begin, n.name)):
+            if all(n.end <= k.begin or k.end <= n.begin for k in kept):
+                kept.append(n)
+        return sorted(kept)
+
+
+def _confirmed(matcher: difflib.SequenceMatcher, own: list[str], words: list[str]) -> Iterator[tuple[int, int, list[str], list[str]]]:
+    """First and last word, missing and added words of every place where ``words`` hold the template ``own``."""
+    parts = [(0, len(words))]
+    while parts:
+        low, high = parts.pop()
+        if high - low < len(own) * 4 / 5:
+            continue
+        i, j, n = matcher.find_longest_match(0, len(own), low, high)
+        if not n:
+            continue
+        a, b = j, j + n
+        # Close by first, so that a word from the text around isn't taken for one of the notice.
+        for spare in (len(own) // 5, max(5, len(own))):
+            start = max(low, j - i - spare)
+            if notice := _differences(own, words[start:min(high, j - i + len(own) + spare)]):
+                a, b = start + notice[0], start + notice[1]
+                yield a, b, *notice[2:]
+                break
+        parts += [(low, a), (b, high)]
+
+
+def _differences(own: list[str], words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
+    """First and last word of the notice in ``words``, and its missing and added words, if it is near enough.
+
+    At most a fifth of the template's words may be missing, and none of the
+    differing words may hold a digit or stand for a condition such as NC; these
+    make another licence.
+    """
+    steps = difflib.SequenceMatcher(None, own, words, autojunk=False).get_opcodes()
+    equal = [s for s in steps if s[0] == "equal"]
+    if not equal:
+        return None
+    missing, added = [], []
+    for kind, a, b, c, d in steps:
+        if kind != "equal":
+            missing += own[a:b]
+            # Before and after the notice is the text around it, but for words in place of missing ones.
+            added += words[max(c, d - (b - a)):d] if a == 0 else words[c:min(d, c + b - a)] if b == len(own) else words[c:d]
+    telling = any(re.search(r"\d|^by|^(nc|sa|nd|lesser|affero|mit|apache|gnu|bsd)$", w) for w in missing + added)
+    return None if telling or len(missing) > len(own) / 5 else (equal[0][3], equal[-1][4], missing, added)
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES) -> DataFrame:
-    """One row per licence notice: doc_id, place in the text (characters), licence, saving and wording differences.
+    """One row per licence notice: doc_id, its place in the text (characters), licence, saving and wording differences.
 
     Texts that are null, empty or without a notice give no row; a text with
     several notices gives one row for each. Repeated rows are scanned each.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = Templates(templates), {}
+        known = Templates(templates)
         for part in slices(batches):
             part = part.filter(pc.fill_null(pc.match_substring_regex(part.column("text"), _TRIGGER), False))
-            rows = []
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                for a, b in blocks(text):
-                    block = text[a:b]
-                    if block not in seen:
-                        if len(seen) > 10_000:  # notices repeat; other lines need not stay
-                            seen.clear()
-                        seen[block] = known.match(block)
-                    if seen[block]:
-                        name, saving, missing, added = seen[block]
-                        rows.append({"doc_id": doc_id, "begin": a, "end": b, "license": name, "saving": saving, "missing": missing, "added": added})
+            rows = [{"doc_id": doc_id, "begin": n.begin, "end": n.end, "license": n.name, "saving": n.saving, "missing": n.missing, "added": n.added}
+                    for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()) for n in known.notices(text)]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
