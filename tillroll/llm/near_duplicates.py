@@ -8,7 +8,9 @@ whose points are split down to single units, so a run that occurs a thousand
 times costs ten streams, not a thousand.
 
 Documents that share a band of the signature are put in touch, and the exact
-overlap of their bags decides. Exact copies fold into one first, and a large
+overlap of their bags decides. One document of each band's bucket speaks for
+those that are like it; the others are compared with all that could be near
+copies of them, so a bucket may hold many groups. Exact copies fold into one first, and a large
 group of different near copies is compared in blocks, which output only the
 links that join documents not yet joined.
 """
@@ -28,7 +30,9 @@ RUN = 5
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 SIMILAR = 0.8
-IN_TOUCH = 0.5  # estimated similarity from which a bucket's centre speaks for a document
+# Of PLACES, how many agree at least when a bucket's centre speaks for a document, and between near copies
+# (four standard errors below the threshold).
+IN_TOUCH, LIKELY = 60, 78
 BLOCK, BLOCK_WORDS = 1000, 20_000_000  # documents, and their words, in one block of a group; two blocks meet in a task
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 _STEPS = mix(np.arange(1, 65, dtype=np.uint64))
@@ -126,6 +130,52 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "cluster", "blocks", "signature", "elements"])
 
 
+def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """At how many places the signatures ``s`` and ``t`` of each row agree."""
+    for p in batches:
+        s, t = (np.frombuffer(b"".join(p.column(c).to_pylist()), np.uint8).reshape(-1, PLACES) for c in ("s", "t"))
+        yield pa.RecordBatch.from_arrays([p.column("x"), p.column("y"), pa.array((s == t).sum(1), pa.int32())], ["x", "y", "agree"])
+
+
+def _likely(group: pa.Table) -> pa.Table:
+    """Links that join the likely near copies between two blocks of a bucket (or in one), fewer than documents."""
+    ids, block = group.column("doc_id").to_numpy(), group.column("block").to_numpy()
+    sig = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(-1, PLACES)
+    left, right = (np.flatnonzero(block == group.column(c)[0].as_py()) for c in ("i", "j"))
+    root, out = np.arange(len(ids)), []
+    for low in range(0, len(left), 32):
+        rows = left[low:low + 32]
+        a, b = np.nonzero((sig[rows, None, :] == sig[None, right, :]).sum(2) >= LIKELY)
+        a, b = rows[a], right[b]
+        while len(a):
+            apart = root[a] != root[b]
+            a, b = a[apart], b[apart]
+            if len(a):
+                out.append((ids[a[0]], ids[b[0]]))
+                root[root == root[b[0]]] = root[a[0]]
+    return pa.table({"x": pa.array([o[0] for o in out], pa.int64()), "y": pa.array([o[1] for o in out], pa.int64())})
+
+
+def _unspoken(touch: DataFrame, met: DataFrame, sig: DataFrame) -> DataFrame:
+    """Links (x, y) between likely near copies in a bucket of which the centre speaks for one at most.
+
+    ``touch`` has each bucket's members x and centre y, ``met`` their agreement.
+    A near copy of a member differs from it at ``PLACES - LIKELY`` places at most,
+    so members nearer to the centre than that and ``IN_TOUCH`` have none outside.
+    """
+    rest = touch.join(met.where(F.col("agree") < IN_TOUCH + PLACES - LIKELY), ["x", "y"]).select(
+        "band", F.col("x").alias("doc_id"), (F.col("agree") < IN_TOUCH).alias("out"))
+    blocks = lambda those: F.ceil(F.count_if(those) / BLOCK).cast("int")
+    sizes = rest.groupBy("band").agg(blocks(F.col("out")).alias("outer"), blocks(~F.col("out")).alias("inner"), F.count(F.lit(1)).alias("n")).where("outer > 0 and n > 1")
+    # Blocks of members outside come first and meet all blocks; the others are linked by the centre and meet only these.
+    block = F.when(F.col("out"), F.pmod(F.xxhash64("doc_id"), "outer")).otherwise(F.col("outer") + F.pmod(F.xxhash64("doc_id"), F.greatest("inner", F.lit(1))))
+    meets = F.sequence(F.lit(0), F.col("outer") - 1 + F.when(F.col("out"), F.col("inner")).otherwise(0))
+    return (rest.join(sizes, "band").join(sig.withColumnRenamed("id", "doc_id"), "doc_id").withColumn("block", block.cast("int"))
+            .select("band", "doc_id", "signature", "block", F.explode(meets).alias("other"))
+            .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id", "signature")
+            .groupBy("band", "i", "j").applyInArrow(_likely, "x long, y long"))
+
+
 def _links(group: pa.Table) -> pa.Table:
     """Verified links that join the documents of two blocks (or of one), at most one fewer than documents."""
     group = group.sort_by([("block", "ascending"), ("doc_id", "ascending")])
@@ -205,17 +255,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     ones = worded.join(copies.select("doc_id"), "doc_id", "left_anti")
     in_band = ones.select("doc_id", F.explode("bands").alias("band"))
     centre = in_band.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id", "band"), "doc_id")).alias("c"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    touch = in_band.join(centre.select("band", F.col("c.doc_id").alias("y")), "band").select(F.col("doc_id").alias("x"), "y").where("x <> y").distinct()
+    touch = in_band.join(centre.select("band", F.col("c.doc_id").alias("y")), "band").select("band", F.col("doc_id").alias("x"), "y").where("x <> y").checkpoint()
     sig = sketch.select(F.col("doc_id").alias("id"), "signature")
-    pairs = touch.join(sig.select(F.col("id").alias("x"), F.col("signature").alias("s")), "x").join(
+    pairs = touch.select("x", "y").distinct().join(sig.select(F.col("id").alias("x"), F.col("signature").alias("s")), "x").join(
         sig.select(F.col("id").alias("y"), F.col("signature").alias("t")), "y").select("x", "y", "s", "t")
-
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for p in batches:
-            s, t = (np.frombuffer(b"".join(p.column(c).to_pylist()), np.uint8).reshape(-1, PLACES) for c in ("s", "t"))
-            yield p.select(["x", "y"]).filter(pa.array((s == t).sum(1) >= IN_TOUCH * PLACES))
-
-    clusters = components(pairs.mapInArrow(near, "x long, y long"))
+    met = pairs.mapInArrow(_agreement, "x long, y long, agree int").checkpoint()
+    clusters = components(met.where(F.col("agree") >= IN_TOUCH).select("x", "y").union(_unspoken(touch, met, sig)))
     known = clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")).join(sketch.select("doc_id", "words", "signature"), "doc_id")
     blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("words") / BLOCK_WORDS)).cast("int")
     members = known.join(known.groupBy("cluster").agg(blocks.alias("blocks")), "cluster").select("doc_id", "cluster", "blocks", "signature")
