@@ -1,6 +1,7 @@
 """Find credentials in texts; a random forest tells them from harmless look-alikes.
 
-Every long word with a digit, or of capitals only, is a candidate. The forest
+Whatever is assigned to the name of a credential is a candidate, and so is every
+long word with a digit, of capitals only or of mixed case. The forest
 sees its length, the transitions between its characters, how much of it common
 words cover, whether it sits in a path or address, and the words before it. It
 is trained by Spark from labelled findings and applied inside the scan, so the
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,9 @@ COMMON = re.compile("|".join(["example", "sample", "changeme", "your", "here", "
                               "release", "build", "system", "server", "local", "host", "draft", "table", "model", "http", "www"]))
 _VALUE = re.compile(r"[A-Za-z0-9+/_.~-]{%d,}={0,2}" % SHORTEST)
 _NAMED = re.compile(r"""[A-Za-z_][A-Za-z0-9_-]*["']?[:=]["']?""")
+# A credential's name, a sign and the value, up to its quote or white space.
+_ASSIGNED = re.compile(r"""(?i:%s)[A-Za-z0-9_-]*["']?[ \t]*(?:=>|:=|[:=])[ \t]*(?:(?i:bearer|basic)[ \t]+)?(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']+))""" % "|".join(SECRET_NAMES))
+_ASSIGNS = r"""(?i)(?:%s)[A-Za-z0-9_-]*["']?[ \t]*[:=]""" % "|".join(SECRET_NAMES)  # finds the texts worth a closer look
 _NAME_PART = re.compile(r"[a-z]+[0-9]*")
 FINDING = "begin int, length int, features array<double>"
 
@@ -67,8 +72,15 @@ def candidates(texts: pa.Array) -> tuple[list[int], list[int], list[int], list[l
     w = Words(texts)
     upper = np.concatenate([[0], np.cumsum((w.data >= 65) & (w.data <= 90))])
     digit = np.concatenate([[0], np.cumsum((w.data >= 48) & (w.data <= 57))])
-    enough = (w.end - w.begin >= SHORTEST) & ((digit[w.end] > digit[w.begin]) | (upper[w.end] - upper[w.begin] >= SHORTEST))
-    out: tuple[list[int], list[int], list[int], list[list[float]]] = ([], [], [], [])
+    enough = (w.end - w.begin >= SHORTEST) & ((digit[w.end] > digit[w.begin]) | (upper[w.end] - upper[w.begin] >= 2))
+    rows: list[tuple[int, int, int, list[float]]] = []
+    taken: dict[int, list[tuple[int, int]]] = {}
+    for t in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _ASSIGNS), False).to_numpy(zero_copy_only=False)).tolist():
+        text = texts[t].as_py()
+        for m in _ASSIGNED.finditer(text):
+            b, e = m.span(m.lastindex)
+            taken.setdefault(t, []).append((b, e))
+            rows.append((t, b, e - b, features(text[max(0, b - 60):b], text[b:e], text[e:e + 8])))
     for i in np.flatnonzero(enough):
         t = int(w.text_of[i])
         low, high = int(w.text_at[t]), int(w.text_at[t + 1])
@@ -77,16 +89,17 @@ def candidates(texts: pa.Array) -> tuple[list[int], list[int], list[int], list[l
         name = _NAMED.match(word)
         for m in _VALUE.finditer(word, name.end() if name else 0):
             value = m.group()
-            if not (any(c.isdigit() for c in value) or value.isupper()):
+            if not (any(c.isdigit() for c in value) or value.isupper() or sum(c.isupper() for c in value) > 1):
+                continue
+            # Characters, not bytes: continuation bytes don't count.
+            begin = int(np.count_nonzero((w.data[low:b] & 0xC0) != 0x80)) + m.start()
+            if any(x < begin + len(value) and begin < y for x, y in taken.get(t, [])):
                 continue
             before = w.data[max(low, b - 60):b].tobytes().decode("utf-8", "ignore") + word[:m.start()]
             after = word[m.end():] + w.data[e:min(high, e + 8)].tobytes().decode("utf-8", "ignore")
-            out[0].append(t)
-            # Characters, not bytes: continuation bytes don't count.
-            out[1].append(int(np.count_nonzero((w.data[low:b] & 0xC0) != 0x80)) + m.start())
-            out[2].append(len(value))
-            out[3].append(features(before, value, after))
-    return out
+            rows.append((t, begin, len(value), features(before, value, after)))
+    rows.sort(key=lambda x: x[:2])
+    return [x[0] for x in rows], [x[1] for x in rows], [x[2] for x in rows], [x[3] for x in rows]
 
 
 def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, str, str, int]]:
@@ -95,6 +108,7 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, str, str,
     pick = lambda chars, k: "".join(rng.choice(chars) for _ in range(k))
     hexa, upper, mixed = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     words = ["thing", "market", "garden", "window", "system", "report", "river", "final", "photo", "update", "summer", "table"]
+    people = ["hunter", "dragon", "monkey", "Purple", "Secure", "tiger", "Falcon", "horse", "battery", "staple"]
     filler = lambda: " ".join(rng.choice(words) for _ in range(rng.randint(1, 5)))
     name = lambda: rng.choice(["", "my_", "db_", "api_", "client-"]) + rng.choice(["password", "token", "secret", "key", "passwd", "auth_token"])
     sign = lambda: rng.choice(["=", " = ", ": ", ":", ' = "', "='", '": "'])
@@ -104,6 +118,10 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, str, str,
         lambda: (f"{filler()} ", "AKIA" + pick(upper, 16), " " + filler()),
         lambda: (f"{filler()} ", rng.choice(["ghp_", "xoxb-", "sk_live_", "glpat-"]) + pick(mixed, rng.randint(20, 36)), " "),
         lambda: ("Authorization: Bearer ", pick(mixed, rng.randint(24, 60)), "\n"),
+        lambda: (f"{filler()} {name()}{sign()}", rng.choice(people) + pick("0123456789", rng.randint(2, 4)) + rng.choice(["", "!", "#"]), " "),
+        lambda: (f"{filler()} {name()}{sign()}", pick(mixed + "!#$%&*@?!#$%&*@?", rng.randint(8, 28)), " "),
+        lambda: (f"{filler()} {name()}{sign()}", pick(mixed[:52], rng.randint(12, 40)), " "),
+        lambda: (f'{filler()} {name()} = "', rng.choice("- ").join(rng.choice(people + words) for _ in range(rng.randint(4, 6))), '" '),
     ]
     other = [
         lambda: (f"{filler()} {rng.choice(OTHER_NAMES)}{rng.choice([' ', ': ', '='])}", pick(hexa, rng.choice([12, 32, 40, 64])), " "),
@@ -116,6 +134,9 @@ def example_findings(n: int = 4000, seed: int = 11) -> list[tuple[str, str, str,
         lambda: (f"{filler()} ", f"{rng.choice(words)}_{rng.choice(words)}_{rng.randint(1, 2050)}" + rng.choice(["", ".jpg", ".pdf"]), " "),
         lambda: (f"{name()}{sign()}", rng.choice(["your-token-here-1", "changeme12345", "example_password_1", "test-secret-0000"]), " "),
         lambda: (f"{filler()} ", "".join(rng.choice(words) for _ in range(rng.randint(3, 5))).upper(), "!! "),
+        lambda: (f"{filler()} {name()}{sign()}", rng.choice([*words, "a", "the", "is", "none", "None", "null", "true", "required", "string", "str,"]), " " + filler()),
+        lambda: (f"{filler()} {name()}{sign()}", rng.choice(["${TOKEN}", "<token>", "changeme", "your-password", "********", "os.environ[", "getpass()", "1", "20"]), " "),
+        lambda: (f"{filler()} ", "".join(rng.choice(words).title() for _ in range(rng.randint(2, 5))), " " + filler()),
         lambda: (f"{filler()} ", "-".join(pick("0123456789", 4) for _ in range(4)), " "),
         lambda: (f"{filler()} ", f"20{pick('0123', 2)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}T{rng.randint(10, 23)}", ":15:00 "),
     ]
@@ -170,7 +191,7 @@ def learn_secrets(spark: SparkSession, findings: list[tuple[str, str, str, int]]
 def scan_secrets(docs: DataFrame, forest: Forest) -> DataFrame:
     """One row per candidate: doc_id, begin and length (characters), score, is_secret (score at least 0.5).
 
-    Null and short texts have no candidates; repeated rows are scanned each.
+    Null and empty texts have no candidates; repeated rows are scanned each.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
