@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with DuckDB reference SQL."""
+"""Test tables, and multiset comparison of Spark results with DuckDB reference SQL."""
 
 from __future__ import annotations
 
@@ -12,6 +12,11 @@ from collections import Counter
 import duckdb
 
 
+def tables(name: str) -> str:
+    """One of the sf0.001, sf0.01, sf0.1 and odd table folders."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per Parquet table of ``tables_dir``."""
     con = duckdb.connect()

@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,15 +5,6 @@ import pytest
 from tillroll.session import build_session
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01, sf0.1 and odd table folders."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     conf = {

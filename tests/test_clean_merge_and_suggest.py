@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from compare import tables
 from tillroll import schemas
 from tillroll.plans import cleaning, locations, order_store, runs, sales_report, suggestions
 from tillroll.sources.files import read_table_file

@@ -5,7 +5,7 @@ import subprocess
 import sys
 import textwrap
 
-from conftest import tables
+from compare import tables
 
 SCRIPT = textwrap.dedent("""
     import sys

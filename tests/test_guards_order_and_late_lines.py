@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from compare import tables
 from tillroll import schemas
 from tillroll.operators import max_of_smaller_ids
 from tillroll.plans import accounts, devices, exports, retail, runs

@@ -15,7 +15,7 @@ from tillroll.sources.files import read_table_file
 from tillroll.streaming import (read_batches, read_hourly_brand_counts, start_device_brand_hourly,
                                 start_device_log_ingest)
 
-from conftest import tables
+from compare import tables
 
 
 def account_rows(spark, states):

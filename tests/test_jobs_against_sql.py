@@ -5,8 +5,7 @@ import pytest
 from tillroll.plans import runs
 from tillroll.plans import sql as reference
 
-from compare import diff, duck, same
-from conftest import tables
+from compare import diff, duck, same, tables
 
 NAMES = reference.names()
 

@@ -10,7 +10,7 @@ from tillroll.plans import exports
 from tillroll.sinks.files import write_delimited, write_files
 from tillroll.sources.files import read_table_file
 
-from conftest import tables
+from compare import tables
 
 
 def parts(folder):

@@ -7,7 +7,7 @@ from tillroll.sources.files import read_delimited, read_table_file
 from tillroll.sinks.files import write_delimited
 from tillroll import schemas
 
-from conftest import tables
+from compare import tables
 
 
 def rows(df):

@@ -7,7 +7,7 @@ import os
 from tillroll.plans import runs
 from tillroll.session import job_output
 
-from conftest import tables
+from compare import tables
 
 
 def part_files(folder, suffix=""):
