@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import find_leaks
 from tillroll.llm.language_id import identify_language, learn_languages
+from tillroll.llm.lexical_search import best_documents
 from tillroll.llm.licenses import scan_licenses
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import near_duplicate_classes
 from tillroll.llm.quality import learn_quality, score_quality
 from tillroll.llm.repeated_passages import remove_repeated_passages
 from tillroll.llm.secrets import learn_secrets, scan_secrets
+from tillroll.llm.token_files import read_tokens, write_tokens
 from tillroll.llm.vector_search import top_k
-from tillroll.session import work_dir
+from tillroll.session import job_output, work_dir
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -78,3 +82,16 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
     """Every credential-like string in the documents, with the forest's verdict."""
     return scan_secrets(table(spark, tables, "documents"), learn_secrets(spark))
+
+
+def token_id_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Place, length and checksum of every document in newly written token files."""
+    path = job_output(spark, tables, "token_files", uuid.uuid4().hex[:12])
+    write_tokens(table(spark, tables, "documents"), path)
+    return read_tokens(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return best_documents(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
