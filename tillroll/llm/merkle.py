@@ -27,42 +27,43 @@ from tillroll.operators import bounded_broadcast
 LEVELS = 8
 BLOCK = 1 << LEVELS
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-_PATH = pa.list_(pa.struct({"before": pa.binary(), "after": pa.binary()}))
-
-# Siblings are stored as bytes, and digests are taken of their lower-case hex text.
-_FOLD = "aggregate({path}, {start}, (h, s) -> sha2(concat(lower(hex(s.before)), h, lower(hex(s.after))), 256))"
-_JOIN = "aggregate({path}, {start}, (p, s) -> concat(p, s.before, s.after))"
+LINK_BYTES = 32 << 20
+_PATH = pa.list_(pa.binary())
+
+# A path holds one sibling a level, empty where there is none. It stands before the node if the node's place is odd.
+# Digests are stored as bytes and taken of their lower-case hex text.
+_FOLD = """aggregate({path}, struct({start} as digest, {at} as at), (n, s) -> struct(unhex(sha2(lower(
+  if(n.at % 2 = 1, concat(hex(s), hex(n.digest)), concat(hex(n.digest), hex(s)))), 256)) as digest, n.at div 2 as at), n -> n.digest)"""
+_JOIN = "aggregate({path}, {start}, (p, s) -> concat(p, s))"
 CLIMB = f"""
 with recursive climb as (
   select doc_id, leaf, tree, block, 1 as step, false as top,
-         {_FOLD.format(path="path", start="now")} as folded, {_JOIN.format(path="path", start="cast('' as binary)")} as proof
+         {_FOLD.format(path="path", start="now", at="at")} as folded, {_JOIN.format(path="path", start="cast('' as binary)")} as proof
   from {{leaves}}
   union all
   select c.doc_id, c.leaf, c.tree, c.block, c.step + 1, n.top,
-         {_FOLD.format(path="n.path", start="c.folded")}, {_JOIN.format(path="n.path", start="c.proof")}
+         {_FOLD.format(path="n.path", start="c.folded", at="n.at")}, {_JOIN.format(path="n.path", start="c.proof")}
   from climb c join {{nodes}} n on n.tree = c.tree and n.block = c.block and n.step = c.step)
 select doc_id, leaf, tree, folded, proof from climb where top"""
 
 
 def digest(columns: Sequence[Column]) -> Column:
-    """Hex SHA-256 of the columns one after the other: ``-`` for null, else byte count, colon and value."""
+    """SHA-256 of the columns one after the other: ``-`` for null, else byte count, colon and value."""
     text = [c.cast("string") for c in columns]
-    return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in text)), 256)
+    return F.unhex(F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in text)), 256))
 
 
-def ascend(nodes: Sequence[str], levels: int | None = None) -> tuple[str, list[list[tuple[bytes, bytes]]]]:
-    """Join neighbours level by level: the digest on top, and every node's siblings (before, after) on the way.
+def ascend(nodes: Sequence[bytes], levels: int | None = None) -> tuple[bytes, list[list[bytes]]]:
+    """Join neighbours level by level: the digest on top, and every node's siblings on the way.
 
     Without ``levels`` the climb ends where one node remains; a lone node is then its own top.
     """
-    paths: list[list[tuple[bytes, bytes]]] = [[] for _ in nodes]
+    paths: list[list[bytes]] = [[] for _ in nodes]
     width, level = 1, list(nodes)
     while len(level) > 1 if levels is None else width < 1 << levels:
         for i, path in enumerate(paths):
-            at = i // width
-            sibling = bytes.fromhex(level[at ^ 1]) if at ^ 1 < len(level) else b""
-            path.append((sibling, b"") if at % 2 else (b"", sibling))
-        level = [sha256("".join(level[i:i + 2]).encode()).hexdigest() for i in range(0, len(level), 2)]
+            path.append(level[i // width ^ 1] if i // width ^ 1 < len(level) else b"")
+        level = [sha256(b"".join(level[i:i + 2]).hex().encode()).digest() for i in range(0, len(level), 2)]
         width *= 2
     return level[0], paths
 
@@ -72,7 +73,7 @@ def _ascend_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         done = [ascend([n["digest"] for n in nodes], LEVELS if size > BLOCK else None)
                 for nodes, size in zip(batch.column("nodes").to_pylist(), batch.column("size").to_pylist())]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array([top for top, _ in done], pa.string()), pa.array([p for _, p in done], pa.list_(_PATH))],
+            [*batch.columns, pa.array([top for top, _ in done], pa.binary()), pa.array([p for _, p in done], pa.list_(_PATH))],
             [*batch.schema.names, "digest", "paths"])
 
 
@@ -83,8 +84,7 @@ def blocks(level: DataFrame, *payload: str) -> DataFrame:
     """
     grouped = level.groupBy("tree", "size", F.expr(f"at div {BLOCK}").alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("at", "digest", *payload))).alias("nodes"))
-    out = grouped.withColumn("digest", F.lit("")).withColumn(
-        "paths", F.lit(None).cast("array<array<struct<before:binary,after:binary>>>"))
+    out = grouped.withColumn("digest", F.lit(None).cast("binary")).withColumn("paths", F.lit(None).cast("array<array<binary>>"))
     return grouped.mapInArrow(_ascend_blocks, out.schema).checkpoint()
 
 
@@ -114,7 +114,7 @@ def _nodes(built: DataFrame) -> DataFrame:
 
 
 def links(trees: DataFrame, rounds: Sequence[DataFrame], root_rounds: Sequence[DataFrame]) -> DataFrame:
-    """Rows of all nodes above the leaves' blocks, one for every such block below them: tree, block, step, path, top.
+    """Rows of all nodes above the leaves' blocks, one for every such block below them: tree, block, step, at, path, top.
 
     ``trees`` has tree, blocks (on the lowest level) and rounds.
     """
@@ -123,12 +123,12 @@ def links(trees: DataFrame, rounds: Sequence[DataFrame], root_rounds: Sequence[D
     for step, built in enumerate(rounds[1:], 1):
         width = BLOCK ** (step - 1)
         below = F.sequence(F.col("at") * width, F.least((F.col("at") + 1) * width, "blocks") - 1)
-        out.append(_nodes(built).join(small, "tree").select("tree", F.explode(below).alias("block"), F.lit(step).alias("step"), "path", F.lit(False).alias("top")))
+        out.append(_nodes(built).join(small, "tree").select("tree", F.explode(below).alias("block"), F.lit(step).alias("step"), "at", "path", F.lit(False).alias("top")))
     for k, built in enumerate(root_rounds):
         above = _nodes(built).drop("tree")
         out.append(trees.join(above, F.expr(f"tree div {BLOCK ** k}") == above["at"]).select(
             "tree", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), (F.col("rounds") + k).alias("step"),
-            "path", F.lit(k == len(root_rounds) - 1).alias("top")))
+            "at", "path", F.lit(k == len(root_rounds) - 1).alias("top")))
     return reduce(DataFrame.unionByName, out)
 
 
@@ -139,7 +139,7 @@ def climb(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")  # by default Spark ends a recursion at a million rows
     try:
-        return spark.sql(CLIMB, leaves=leaves, nodes=nodes).checkpoint()
+        return spark.sql(CLIMB, leaves=leaves, nodes=bounded_broadcast(nodes.checkpoint(), LINK_BYTES)).checkpoint()
     finally:
         spark.conf.set(limit, before)
 
@@ -158,8 +158,9 @@ def document_proofs(docs: DataFrame, now: Mapping[str, str] | None = None) -> Da
     doc_id, or have none, are ordered by leaf. Other columns are ignored. Needs a
     checkpoint folder.
     """
-    today = [F.col((now or {}).get(f, f)) for f in FIELDS]
-    leaves = numbered(docs.select("doc_id", "lang", digest([F.col(f) for f in FIELDS]).alias("leaf"), digest(today).alias("now")),
+    changed = reduce(Column.__or__, (~F.col(f).eqNullSafe(F.col(new)) for f, new in (now or {}).items()), F.lit(False))
+    today = digest([F.col((now or {}).get(f, f)) for f in FIELDS])
+    leaves = numbered(docs.select("doc_id", "lang", digest([F.col(f) for f in FIELDS]).alias("leaf"), F.when(changed, today).alias("now")),
                       "leaf_no", "lang", "doc_id", "leaf")
     # Trees are numbered in order of their language, which is also their place in the tree above them.
     trees = numbered(leaves.groupBy("lang").agg(F.min("leaf_no").alias("first"), F.count(F.lit(1)).alias("size")), "tree", "lang").checkpoint()
@@ -172,8 +173,11 @@ def document_proofs(docs: DataFrame, now: Mapping[str, str] | None = None) -> Da
     trees = trees.join(tops, "tree").select("tree", "digest", "rounds", F.ceil(F.col("size") / BLOCK).alias("blocks"))
 
     lowest = rounds[0].select("tree", "block", F.explode(F.arrays_zip("nodes", "paths")).alias("n")).select(
-        "tree", "block", "n.nodes.doc_id", F.col("n.nodes.digest").alias("leaf"), "n.nodes.now", F.col("n.paths").alias("path"))
+        "tree", "block", "n.nodes.at", "n.nodes.doc_id", F.col("n.nodes.digest").alias("leaf"),
+        F.coalesce("n.nodes.now", "n.nodes.digest").alias("now"), F.col("n.paths").alias("path"))
     climbed = climb(lowest, links(trees, rounds, root_rounds))
-    return (climbed.join(bounded_broadcast(trees.select("tree", F.col("digest").alias("subroot"))), "tree")
-            .select("doc_id", "leaf", "subroot", F.lit(root["digest"] if root else None).cast("string").alias("root"), F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
-                    F.col("folded").alias("folded_root"), (F.col("folded") == F.lit(root["digest"] if root else "")).alias("verified")))
+    text = lambda c: F.lower(F.hex(c))
+    top = F.lit(root["digest"].hex() if root else None).cast("string")
+    return climbed.join(bounded_broadcast(trees.select("tree", F.col("digest").alias("subroot"))), "tree").select(
+        "doc_id", text("leaf").alias("leaf"), text("subroot").alias("subroot"), top.alias("root"), F.sha2(text("proof"), 256).alias("proof_sha256"),
+        text("folded").alias("folded_root"), (text("folded") == top).alias("verified"))
