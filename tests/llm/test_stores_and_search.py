@@ -18,7 +18,7 @@ from tillroll.llm import lexical_search
 from tillroll.llm.elias_fano import STEP, EliasFano
 from tillroll.llm.lexical_search import best_documents
 from tillroll.llm.merkle import document_proofs
-from tillroll.llm.token_files import Shard, WordEncoder, read_tokens, shard_bytes, write_tokens
+from tillroll.llm.token_files import Shard, ShardWriter, WordEncoder, read_tokens, write_tokens
 from tillroll.session import work_dir
 
 DOCS = "doc_id long, source string, lang string, n_chars int, text string, path string, tree long, size string"
@@ -94,8 +94,12 @@ def test_elias_fano_returns_every_number():
 
 
 def test_a_shard_reads_single_documents():
-    ids = np.array([5, 1, 1, 70_000, 9, 1], np.uint32)
-    shard = Shard(b"".join(shard_bytes(pa.array([None, -3, 2**62]), np.array([2, 3, 6]), ids)))
+    out = pa.BufferOutputStream()
+    writer = ShardWriter(out, 4)
+    writer.add(pa.array([None, -3]), np.array([2, 3]), np.array([5, 1, 1], np.uint32))
+    writer.add(pa.array([2**62]), np.array([3]), np.array([70_000, 9, 1], np.uint32))
+    assert writer.close() == 3
+    shard = Shard(pa.BufferReader(out.getvalue()))
     assert shard.doc_ids().to_pylist() == [None, -3, 2**62] and [shard.tokens(i).tolist() for i in range(3)] == [[5, 1], [1], [70_000, 9, 1]]
 
 

@@ -6,13 +6,14 @@ shards and ``index.json``, the list of shards with their numbers of documents an
 The index is written last: shards of failed or repeated tasks are not in it, and
 readers never see them.
 
-A shard is little-endian:
+A shard is little-endian and begins with the token ids of all its documents, 2 or 4
+bytes each, so it can be mapped as one array. After them come
 
-* ``TOKENS01``, then five 64-bit numbers: documents without a doc_id (they come
-  first), smallest doc_id, bytes per token id (2 or 4), bytes before the token ids, number of token ids;
 * the doc_ids, less the smallest, as an Elias-Fano list;
 * the end of every document among the shard's ids, as an Elias-Fano list;
-* the ids of all documents one after the other.
+* five 64-bit numbers: documents without a doc_id (they come first), smallest
+  doc_id, bytes per token id, number of token ids, bytes of the two lists;
+* ``TOKENS01``.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ import os
 import re
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +43,11 @@ from tillroll.llm.words import slices
 MAGIC = b"TOKENS01"
 INDEX = "index.json"
 # Ids per shard; a longer document makes a larger shard.
-SHARD_IDS = 16 << 20
-SLICE_BYTES = 16 << 20
-# Words whose ids a worker remembers; others are encoded whenever a slice holds them.
-KNOWN_WORDS = 500_000
-_HEAD = struct.Struct("<8sQqQQQ")
+SHARD_IDS = 64 << 20
+# Words whose ids a worker remembers, in bytes; others are encoded whenever a slice holds them.
+KNOWN_BYTES = 24 << 20
+_WORDS_AT_ONCE = 20_000
+_TAIL = struct.Struct("<QqQQQ8s")
 
 
 class WordEncoder:
@@ -60,32 +62,44 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, list[int]] = {}
-
-    def ids_of(self, words: list[str]) -> list[list[int]]:
-        new = [w for w in words if w not in self.known]
-        fresh = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        out = [fresh[w] if w in fresh else self.known[w] for w in words]
-        for word in new[:max(0, KNOWN_WORDS - len(self.known))]:
-            if len(word) < 64:
-                self.known[word] = fresh[word]
-        return out
+        self.known = pa.array([], pa.string())
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and the ids."""
+        sizes, ids = [self.sizes[:0]], [self.ids[:0]]
+        for i in range(0, len(words), _WORDS_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[i:i + _WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(sizes), np.concatenate(ids)
+
+    def ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place of each word in a table of words, and the table's sizes and ids."""
+        at = pc.index_in(words, self.known)
+        new = words.filter(at.is_null())
+        place = pc.fill_null(at, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        new_sizes, new_ids = self._encode(new)
+        sizes, ids = np.concatenate([self.sizes, new_sizes]), np.concatenate([self.ids, new_ids])
+        if self.known.nbytes + new.nbytes < KNOWN_BYTES:
+            self.known, self.sizes, self.ids = pa.concat_arrays([self.known, new]), sizes, ids
+        return place, sizes, ids
 
     def __call__(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and where every text ends among them."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        ids = self.ids_of(words.dictionary.to_pylist())
-        ids.append([end])
-        # Words by number, with the end mark after each text's last one.
+        place, sizes, ids = self.ids_of(words.dictionary)
+        sizes, ids = np.append(sizes, 1), np.append(ids, np.uint32(end))
+        # Words by place in the table, with the end mark after each text's last one.
         stops = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))
-        order = np.insert(words.indices.to_numpy(zero_copy_only=False), stops, len(ids) - 1)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
+        order = np.insert(place[words.indices.to_numpy(zero_copy_only=False)], stops, len(sizes) - 1)
         each = sizes[order]
         ends = np.cumsum(each)
-        places = np.repeat((np.cumsum(sizes) - sizes)[order] - (ends - each), each) + np.arange(int(ends[-1]) if len(ends) else 0)
-        return flat[places], ends[stops + np.arange(len(stops))]
+        places = np.repeat((np.cumsum(sizes) - sizes)[order] - (ends - each), each)
+        places += np.arange(len(places))
+        return ids[places], ends[stops + np.arange(len(stops))]
 
 
 @lru_cache(maxsize=1)
@@ -112,7 +126,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, end: in
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
-        for part in slices(batches, max_bytes=SLICE_BYTES):
+        for part in slices(batches):
             ids, ends = encoder(part.column("text"), end)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), _binary(ids.astype("<u4", copy=False), 4 * ends)], ["doc_id", "ids"])
 
@@ -120,22 +134,31 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, end: in
 
 
 class Shard:
-    """One shard in memory; ``tokens(i)`` reads one document without decoding others."""
+    """One shard; ``tokens(i)`` reads one document without decoding others.
+
+    ``file`` is any open PyArrow file, such as ``pyarrow.memory_map(path)``.
+    """
 
-    def __init__(self, data: bytes | memoryview) -> None:
-        magic, self.without_id, self.smallest, width, body, n = _HEAD.unpack_from(data)
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.file = file
+        tail = file.size() - _TAIL.size
+        self.without_id, self.smallest, self.width, self.size, lists, magic = _TAIL.unpack(file.read_at(_TAIL.size, max(0, tail)))
         if magic != MAGIC:
             raise ValueError("not a token shard")
-        self._ids, at = EliasFano.from_bytes(data, _HEAD.size)
+        data = memoryview(file.read_at(lists, tail - lists))
+        self._ids, at = EliasFano.from_bytes(data)
         self.ends, _ = EliasFano.from_bytes(data, at)
-        self.ids = np.frombuffer(data, f"<u{width}", n, body)
 
     def __len__(self) -> int:
         return self.ends.count
 
+    def read(self, begin: int, end: int) -> np.ndarray:
+        """Token ids ``begin`` to ``end`` of the shard."""
+        return np.frombuffer(self.file.read_at((end - begin) * self.width, begin * self.width), f"<u{self.width}")
+
     def tokens(self, i: int) -> np.ndarray:
         """Token ids of document ``i`` of the shard."""
-        return self.ids[self.ends.select(i - 1) if i else 0:self.ends.select(i)]
+        return self.read(self.ends.select(i - 1) if i else 0, self.ends.select(i))
 
     def doc_ids(self) -> pa.Array:
         """Ids of all documents, null where there is none."""
@@ -143,16 +166,31 @@ class Shard:
         return pa.concat_arrays([pa.nulls(self.without_id, pa.int64()), pa.array(known)])
 
 
-def shard_bytes(doc_ids: pa.Array, ends: np.ndarray, ids: np.ndarray) -> Iterable[bytes]:
-    """The parts of a shard file; ``doc_ids`` ascend, nulls first, and ``ends`` counts token ids."""
-    known = doc_ids.drop_null().to_numpy()
-    smallest = int(known[0]) if len(known) else 0
-    lists = EliasFano.of(known.astype(np.uint64) - np.uint64(smallest % (1 << 64))).to_bytes() + EliasFano.of(ends).to_bytes()
-    width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
-    pad = -(_HEAD.size + len(lists)) % 8
-    yield _HEAD.pack(MAGIC, doc_ids.null_count, smallest, width, _HEAD.size + len(lists) + pad, len(ids))
-    yield lists + bytes(pad)
-    yield ids.astype(f"<u{width}").tobytes()
+class ShardWriter:
+    """Writes token ids as they come, and the documents' places after the last."""
+
+    def __init__(self, out: pa.NativeFile, width: int) -> None:
+        self.out, self.width, self.size = out, width, 0
+        self._doc_ids: list[pa.Array] = []
+        self._ends: list[np.ndarray] = []
+
+    def add(self, doc_ids: pa.Array, ends: np.ndarray, ids: np.ndarray) -> None:
+        """Documents in ascending order of id, nulls first; ``ends`` counts these ``ids``."""
+        self.out.write(ids.astype(f"<u{self.width}").tobytes())
+        self._doc_ids.append(doc_ids)
+        self._ends.append(ends + self.size)
+        self.size += len(ids)
+
+    def close(self) -> int:
+        """Finish the file; returns the number of documents."""
+        doc_ids = pa.concat_arrays(self._doc_ids)
+        known = doc_ids.drop_null().to_numpy()
+        smallest = int(known[0]) if len(known) else 0
+        lists = (EliasFano.of(known.astype(np.uint64) - np.uint64(smallest % (1 << 64))).to_bytes()
+                 + EliasFano.of(np.concatenate(self._ends)).to_bytes())
+        self.out.write(lists + _TAIL.pack(doc_ids.null_count, smallest, self.width, self.size, len(lists), MAGIC))
+        self.out.close()
+        return len(doc_ids)
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
@@ -177,27 +215,23 @@ class TokenWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, folder = _store(self.path)
         store.create_dir(folder, recursive=True)
-        task, shards, held, n = TaskContext.get().partitionId(), [], [], 0
-
-        def flush() -> None:
-            doc_ids = pa.concat_arrays([b.column("doc_id") for b in held])
-            ids = np.concatenate([np.frombuffer(b"".join(b.column("ids").to_pylist()), "<u4") for b in held])
-            ends = np.cumsum(np.concatenate([pc.binary_length(b.column("ids")).to_numpy(zero_copy_only=False) for b in held]) // 4, dtype=np.int64)
-            name = f"{task:06d}-{len(shards):06d}-{uuid.uuid4().hex[:12]}.tokens"
-            with store.open_output_stream(f"{folder}/{name}") as out:
-                for part in shard_bytes(doc_ids, ends, ids):
-                    out.write(part)
-            shards.append((name, len(doc_ids), len(ids)))
-
-        for batch in slices(iterator, "ids", 4 * SHARD_IDS):
-            size = pc.sum(pc.binary_length(batch.column("ids"))).as_py() // 4
-            if held and n + size > SHARD_IDS:
-                flush()
-                held, n = [], 0
-            held.append(batch)
-            n += size
-        if held:
-            flush()
+        task, shards, shard, name = TaskContext.get().partitionId(), [], None, ""
+
+        def close() -> None:
+            if shard:
+                shards.append((name, shard.close(), shard.size))
+
+        for batch in slices(iterator, "ids"):
+            column = batch.column("ids")
+            ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64) // 4
+            ids = np.frombuffer(column.buffers()[2] or b"", "<u4", int(ends[-1] - ends[0]), 4 * int(ends[0]))
+            width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
+            if not shard or shard.width != width or shard.size + len(ids) > SHARD_IDS:
+                close()
+                name = f"{task:06d}-{len(shards):06d}-{uuid.uuid4().hex[:12]}.tokens"
+                shard = ShardWriter(store.open_output_stream(f"{folder}/{name}"), width)
+            shard.add(batch.column("doc_id"), ends[1:] - ends[0], ids)
+        close()
         return Written(task, shards)
 
     def commit(self, messages: list[Written | None]) -> None:
@@ -233,17 +267,17 @@ class TokenReader(DataSourceReader):
             return
         store, folder = _store(self.path)
         with store.open_input_file(f"{folder}/{partition.file}") as f:
-            shard = Shard(f.read())
-        ends, doc_ids = shard.ends.values().astype(np.int64), shard.doc_ids()
-        begin = 0
-        while begin < len(shard):
-            low = ends[begin - 1] if begin else 0
-            stop = max(begin + 1, int(np.searchsorted(ends, low + (1 << 20), "right")))
-            part = ends[begin:stop] - low
-            starts = pa.array(partition.start + low + np.concatenate([[0], part[:-1]]))
-            yield pa.RecordBatch.from_arrays(
-                [doc_ids[begin:stop], starts, _binary(shard.ids[low:ends[stop - 1]].astype("<u4"), 4 * part)], ["doc_id", "start", "ids"])
-            begin = stop
+            shard = Shard(f)
+            ends, doc_ids = shard.ends.values().astype(np.int64), shard.doc_ids()
+            begin = 0
+            while begin < len(shard):
+                low = int(ends[begin - 1]) if begin else 0
+                stop = max(begin + 1, int(np.searchsorted(ends, low + (1 << 20), "right")))
+                part = ends[begin:stop] - low
+                starts = pa.array(partition.start + low + np.concatenate([[0], part[:-1]]))
+                ids = shard.read(low, int(ends[stop - 1])).astype("<u4")
+                yield pa.RecordBatch.from_arrays([doc_ids[begin:stop], starts, _binary(ids, 4 * part)], ["doc_id", "start", "ids"])
+                begin = stop
 
 
 class TokenFiles(DataSource):
