@@ -85,7 +85,12 @@ def sku_order_counts(pairs: DataFrame) -> DataFrame:
 
 
 def sku_pair_counts(pairs: DataFrame, split_above: int = 2000) -> DataFrame:
-    """Per unordered pair of different SKUs bought together: the number of orders holding both.
+    """Per unordered pair of different SKUs bought together: the number of orders holding both."""
+    return pair_counts(listed_skus(pairs), split_above)
+
+
+def pair_counts(pairs: DataFrame, split_above: int = 2000) -> DataFrame:
+    """:func:`sku_pair_counts` for any ``order_id`` and ``sku``, numbers included.
 
     Each order's SKU set is made distinct and joined with itself on the order
     id with ``sku_a < sku_b``; the work is proportional to the pairs that exist.
@@ -96,7 +101,7 @@ def sku_pair_counts(pairs: DataFrame, split_above: int = 2000) -> DataFrame:
     Ordinary orders have one bucket and are not repeated; both sides of the
     single self-join come from the same shuffle.
     """
-    sets = listed_skus(pairs).select("order_id", "sku").distinct()
+    sets = pairs.select("order_id", "sku").distinct()
     sizes = sets.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(int(split_above)))).cast("int")
     sided = (sets.join(sizes, "order_id")

@@ -8,12 +8,14 @@ with the job's result. Jobs with a sink write under the session work folder
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import accounts as acc
-from tillroll.plans import (approximate, catalog, cleaning, devices, exports, formats, locations, order_skus, retail,
-                            sales_report, suggestions)
+from tillroll.plans import (approximate, breaks, catalog, cleaning, devices, exports, formats, lifetimes, locations,
+                            meetings, network, order_skus, prices, reach, retail, sales_report, suggestions)
 from tillroll.schemas import RETAIL
 from tillroll.session import job_output
 from tillroll.functions.devicelog import FIELDS
@@ -391,3 +393,36 @@ def run_sku_association_rules(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_device_location_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return locations.location_clusters(_typed(spark, tables))
+
+
+# --- over time, between people and in networks ---------------------------------
+
+def run_item_price_as_of(spark: SparkSession, tables: str) -> DataFrame:
+    return prices.item_price_as_of(_t(spark, tables, "retail_orders"), _t(spark, tables, "retail_order_items"))
+
+
+def run_account_lifetimes(spark: SparkSession, tables: str) -> DataFrame:
+    """The estimate per state; the test whether states differ goes into a report."""
+    out = job_output(spark, tables, "account_lifetimes")
+    write_files(lifetimes.account_lifetimes(_t(spark, tables, "accounts")), f"{out}/table", "parquet", "snappy")
+    table = spark.read.parquet(f"{out}/table")
+    write_files(lifetimes.lifetimes_differ(table), f"{out}/report", "json", "none")
+    return table
+
+
+def run_device_meetings(spark: SparkSession, tables: str) -> DataFrame:
+    return meetings.device_meetings(_typed(spark, tables))
+
+
+def run_rolling_device_reach(spark: SparkSession, tables: str) -> DataFrame:
+    folder = job_output(spark, tables, "rolling_device_reach", uuid.uuid4().hex[:12])
+    reach.add_to_summaries(_typed(spark, tables), folder)
+    return reach.rolling_device_reach(reach.read_summaries(spark, folder))
+
+
+def run_revenue_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    return breaks.revenue_breaks(*(_t(spark, tables, f"retail_{t}") for t in ("orders", "order_items", "products")))
+
+
+def run_product_network_rank(spark: SparkSession, tables: str) -> DataFrame:
+    return network.product_network_rank(_t(spark, tables, "retail_order_items"), _t(spark, tables, "retail_products"))
