@@ -8,14 +8,17 @@ with the job's result. Jobs with a sink write under the session work folder
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import accounts as acc
-from tillroll.plans import (approximate, breaks, catalog, cleaning, devices, exports, formats, lifetimes, locations,
-                            meetings, network, order_skus, prices, reach, retail, sales_report, suggestions)
+from tillroll.plans import (approximate, breaks, catalog, cleaning, demand, devices, exports, formats, lifetimes, locations,
+                            meetings, network, order_skus, prices, purchase_paths, reach, retail, sales_report, sharing,
+                            suggestions)
 from tillroll.schemas import RETAIL
 from tillroll.session import job_output
 from tillroll.functions.devicelog import FIELDS
@@ -426,3 +429,30 @@ def run_revenue_breaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_product_network_rank(spark: SparkSession, tables: str) -> DataFrame:
     return network.product_network_rank(_t(spark, tables, "retail_order_items"), _t(spark, tables, "retail_products"))
+
+
+def run_customer_purchase_paths(spark: SparkSession, tables: str) -> DataFrame:
+    return purchase_paths.customer_purchase_paths(purchase_paths.category_purchases(
+        *(_t(spark, tables, f"retail_{t}") for t in ("orders", "order_items", "products"))))
+
+
+def run_shareable_customers(spark: SparkSession, tables: str, secret: str | None = None) -> DataFrame:
+    """Without ``secret`` the keys are those of one run only, and nobody can trace them."""
+    out = job_output(spark, tables, "shareable_customers")
+    shared, orders = sharing.shareable_customers(_t(spark, tables, "retail_customers"), _t(spark, tables, "retail_orders"), secret or secrets.token_hex(32))
+    write_files(shared, f"{out}/customers", "parquet", "snappy")
+    write_files(orders, f"{out}/orders", "parquet", "snappy")
+    return spark.read.parquet(f"{out}/customers")
+
+
+def run_product_demand_forecast(spark: SparkSession, tables: str, as_of: str = "2014-07-01", days: int = 28) -> DataFrame:
+    """The forecast from sales before ``as_of``; later ones only go into the report of errors."""
+    out = job_output(spark, tables, "product_demand_forecast")
+    products = _t(spark, tables, "retail_products")
+    write_files(demand.units_per_period(_t(spark, tables, "retail_orders"), _t(spark, tables, "retail_order_items"), products, dt.date.fromisoformat(as_of), days),
+                f"{out}/periods", "parquet", "snappy")
+    periods = spark.read.parquet(f"{out}/periods")
+    write_files(demand.demand_forecast(periods, products), f"{out}/forecast", "parquet", "snappy")
+    forecast = spark.read.parquet(f"{out}/forecast")
+    write_files(demand.forecast_errors(forecast, periods), f"{out}/report", "json", "none")
+    return forecast

@@ -10,6 +10,8 @@ so each input row counts once across any number of restarts.
 from tillroll.streaming.ingest import (read_batches, start_device_log_ingest, start_order_sku_index)
 from tillroll.streaming.daily_sales import read_daily_sales, start_daily_sales
 from tillroll.streaming.hourly import read_hourly_brand_counts, start_device_brand_hourly
+from tillroll.streaming.silence import read_silence_alerts, start_silence_alerts
 
 __all__ = ["read_batches", "start_device_log_ingest", "start_order_sku_index",
-           "read_hourly_brand_counts", "start_device_brand_hourly", "read_daily_sales", "start_daily_sales"]
+           "read_hourly_brand_counts", "start_device_brand_hourly", "read_daily_sales", "start_daily_sales",
+           "read_silence_alerts", "start_silence_alerts"]
