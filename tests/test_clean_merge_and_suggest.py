@@ -173,3 +173,15 @@ def test_items_count_on_their_orders_day_whichever_comes_first(spark, scratch):
     expected = {"2014-01-01": (1, 2, 0.11), "2014-01-02": (1, 0, 0.0)}
     assert catch_up() == expected
     assert catch_up() == expected
+
+
+def test_a_delivery_with_two_versions_needs_to_say_which_is_newer(spark, scratch):
+    table, staging = f"{scratch}/orders", f"{scratch}/staging"
+    known = orders(spark, (1, "2014-01-05", 1, "PENDING"), (2, "2014-01-06", 1, "PENDING"))
+    order_store.merge_orders(spark, known, table, staging)
+    versions = orders(spark, (1, "2014-01-05", 1, "CLOSED"), (1, "2014-01-05", 1, "CANCELED"), (1, "2014-01-05", 1, "CLOSED"))
+    with pytest.raises(ValueError, match="several versions of order 1"):
+        order_store.merge_orders(spark, versions, table, staging)
+    numbered = versions.withColumn("version", F.when(F.col("order_status") == "CLOSED", 2).otherwise(1))
+    merged = order_store.merge_orders(spark, numbered, table, staging, newest="version")
+    assert {r.order_id: r.order_status for r in merged.collect()} == {1: "CLOSED", 2: "PENDING"} and merged.count() == 2

@@ -212,3 +212,11 @@ def test_dates_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert epoch == 1374710400000 and rendered == "2013-07-25"
+
+
+def test_customers_without_a_valid_order_date_are_scored_too(spark):
+    who = customers(spark, [(i, "Ann", None, "LA", "CA", "1") for i in (1, 2, 3)])
+    bought = orders(spark, [(1, "2014-01-05 00:00:00.0", 1, "CLOSED"), (2, "soon", 2, "CLOSED"), (3, "soon", 2, "CLOSED")])
+    got = {r.customer_id: r for r in retail.customer_rfm_scores(who, bought, items(spark, [(1, 1, 7, 1, 5.0, 5.0)])).collect()}
+    assert set(got) == {1, 2} and got[2].days_since is None and got[2].orders == 2
+    assert got[2].recency_score == 1 < got[1].recency_score and got[1].days_since == 0

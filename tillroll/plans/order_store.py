@@ -41,7 +41,7 @@ def read_orders(spark: SparkSession, table: str) -> DataFrame:
     return _stored(spark, table).where(F.col("order_id").isNotNull())
 
 
-def merge_orders(spark: SparkSession, delivery: DataFrame, table: str, staging: str) -> DataFrame:
+def merge_orders(spark: SparkSession, delivery: DataFrame, table: str, staging: str, newest: str | None = None) -> DataFrame:
     """Merge ``delivery`` into the order table at ``table``; return the table.
 
     New orders are added, known ones take the delivered row, and all others
@@ -50,11 +50,22 @@ def merge_orders(spark: SparkSession, delivery: DataFrame, table: str, staging:
     table: a merge that was cut off while it replaced months is finished from
     there by the next one. Repeating a delivery changes nothing. One merge may
     run at a time. A delivered row without an order id is ignored.
+
+    If a delivery may hold several versions of an order, ``newest`` names the column
+    whose greatest value marks the one to keep. Versions that it does not tell apart
+    are an error, and nothing is merged.
     """
     if _complete(spark, staging):
         _replace_months(spark, staging, table)
-    fresh = (orders_once(delivery.where(F.col("order_id").isNotNull()), *schemas.ORDERS.fieldNames()[1:])
+    delivery = delivery.where(F.col("order_id").isNotNull())
+    if newest:
+        latest = delivery.groupBy("order_id").agg(F.max(newest).alias("_newest")).select(F.struct("*").alias("_latest"))
+        delivery = delivery.join(latest, (F.col("order_id") == F.col("_latest.order_id")) & F.col(newest).eqNullSafe(F.col("_latest._newest")))
+    fresh = (orders_once(delivery, *schemas.ORDERS.fieldNames()[1:])
              .withColumn("order_month", month_text(day_of(F.col("order_date")))))
+    twice = fresh.groupBy("order_id").count().where("count > 1").select("order_id").first()
+    if twice:
+        raise ValueError(f"the delivery holds several versions of order {twice[0]}")
     stored = read_orders(spark, table)
     moved_from = stored.select("order_id", "order_month").join(fresh.select("order_id"), "order_id", "left_semi")
     months = [r[0] for r in fresh.select("order_month").union(moved_from.select("order_month")).distinct().collect()]

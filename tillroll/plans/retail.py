@@ -601,7 +601,10 @@ def _fifths(rows: DataFrame, value: str, out: str, coarse: int) -> DataFrame:
 
 
 def customer_rfm_scores(customers: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Scores from 1 to 5 for how recently, how often and for how much every ordering customer bought."""
+    """Scores from 1 to 5 for how recently, how often and for how much every ordering customer bought.
+
+    A customer whose orders have no valid date counts as the least recent.
+    """
     dated = orders_once(orders, "order_customer_id", "order_date").withColumn("day", day_of(F.col("order_date")))
     latest = F.lit(dated.agg(F.max("day")).first()[0]).cast("date")
     per_customer = (dated.join(item_totals_per_order(order_items), "order_id", "left")
@@ -611,7 +614,7 @@ def customer_rfm_scores(customers: DataFrame, orders: DataFrame, order_items: Da
                     .join(customers.select("customer_id"), "customer_id", "left_semi"))
     rows = per_customer.select(
         "customer_id", F.datediff(latest, "last").alias("days_since"), "orders", revenue(F.col("total")).alias("revenue"))
-    rows = rows.withColumn("_recent", -F.col("days_since")).withColumn("_cents", F.round(F.col("revenue") * 100).cast("long"))
+    rows = rows.withColumn("_recent", F.coalesce(-F.col("days_since"), F.lit(-(1 << 31) + 1))).withColumn("_cents", F.round(F.col("revenue") * 100).cast("long"))
     for value, out, coarse in (("_recent", "recency_score", 1000), ("orders", "frequency_score", 1000), ("_cents", "revenue_score", 10_000)):
         rows = _fifths(rows, value, out, coarse)
     return rows.select("customer_id", "days_since", "orders", "revenue", "recency_score", "frequency_score", "revenue_score")

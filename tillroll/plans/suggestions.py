@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
-from tillroll.operators import top_n_per_group
+from tillroll.operators import bounded_broadcast, top_n_per_group
 from tillroll.plans.order_skus import listed_skus
 from tillroll.plans.retail import items_once, orders_once
 
@@ -53,7 +53,7 @@ def suggest_products(bought: DataFrame, products: DataFrame, n: int = 5) -> Data
            .withColumn("place", F.row_number().over(Window.orderBy(*best_first))))
 
     places = lambda count: F.explode(F.sequence(F.lit(1), (F.col(count) + n).cast("int"))).alias("place")
-    overall = total.select("customer_id", places("total")).join(top, "place").select("customer_id", "product_id")
+    overall = total.select("customer_id", places("total")).join(bounded_broadcast(top.select("place", "product_id")), "place").select("customer_id", "product_id")
     familiar = own.select("customer_id", "category", places("own")).join(ranked, ["category", "place"]).select("customer_id", "product_id")
     fresh = overall.union(familiar).distinct().join(bought, ["customer_id", "product_id"], "left_anti")
 
