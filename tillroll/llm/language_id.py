@@ -28,7 +28,7 @@ _MASK = np.uint64((1 << 21) - 1)
 def _letter_table() -> np.ndarray:
     """Code point to lower-case letter; white space and other non-letters become 32, one word break."""
     table = np.full(0x110000, 32, np.uint32)
-    for c in range(0x30000):
+    for c in range(len(table)):
         if (x := chr(c)).isalpha():
             low = x.lower()
             table[c] = ord(low[0])
