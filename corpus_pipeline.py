@@ -16,6 +16,7 @@ from tillroll.llm.near_duplicates import near_duplicate_classes
 from tillroll.llm.quality import learn_quality, score_quality
 from tillroll.llm.queries import table
 from tillroll.llm.secrets import learn_secrets, redact_secrets
+from tillroll.operators import bounded_broadcast
 from tillroll.session import job_output
 
 
@@ -26,6 +27,29 @@ def unused(docs: DataFrame, name: str) -> str:
     return name
 
 
+HASHED = 1 << 62
+
+
+def keyed(docs: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """``docs`` with a number in ``key`` that no other document has, and whether any doc_id was unfit for that.
+
+    It is the doc_id itself or, where that is null or stands on several rows, a hash of
+    id, text and source from ``HASHED`` up. Rows that are equal in these share it.
+    """
+    unfit = unused(docs, "unfit")
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null").select(F.struct("doc_id").alias(unfit)).checkpoint()
+    if ids.isEmpty():
+        return docs.withColumn(key, F.col("doc_id").cast("long")), False
+    own = F.xxhash64(*(c for c in ("doc_id", "text", "source") if c in docs.columns)).bitwiseAND(HASHED - 1).bitwiseOR(F.lit(HASHED))
+    marked = docs.join(bounded_broadcast(ids), F.col("doc_id").eqNullSafe(F.col(unfit)["doc_id"]), "left")
+    return marked.select(*docs.columns, F.when(F.col(unfit).isNotNull(), own).otherwise(F.col("doc_id")).cast("long").alias(key)), True
+
+
+def merged(rows: DataFrame, key: str, repeats: bool) -> DataFrame:
+    """One row for every key; only rows with a hash can share theirs."""
+    return rows.where(F.col(key) < HASHED).unionByName(rows.where(F.col(key) >= HASHED).dropDuplicates([key])) if repeats else rows
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose quality score is at least one half; the labels in ``tables`` teach the score."""
     score = unused(docs, "score")
@@ -36,22 +60,23 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of every class of near copies; a row that occurs twice stays once.
 
-    Documents without an id all stay.
+    Documents without an id, or with one that others have too, give way to copies with an id of their own.
     """
     table(spark, tables, "documents")
-    copies = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.select("doc_id").where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id").checkpoint()
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    key = unused(docs, "key")
+    rows, repeats = keyed(docs, key)
+    rows = merged(rows, key, repeats)
+    copies = (near_duplicate_classes(rows.select(F.col(key).alias("doc_id"), "text")).where("doc_id <> class_id")
+              .select(F.col("doc_id").alias(key)).distinct())
+    return rows.join(copies, key, "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    leaks = find_leaks(docs, table(spark, tables, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    key = unused(docs, "key")
+    rows, _ = keyed(docs, key)
+    leaks = find_leaks(rows.select(F.col(key).alias("doc_id"), "text"), table(spark, tables, "benchmark")).select(F.col("doc_id").alias(key)).distinct()
+    return rows.join(leaks, key, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -63,14 +88,18 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The mix itself: each document as often as its source's weight asks for, numbered from 1 in a new column ``copy``.
 
-    Documents without words are left out.
+    Documents without words are left out. Rows that are equal in id, text and source
+    are taken as often as the mix takes all of them, and numbered alike.
     """
     table(spark, tables, "documents")
-    mix = unused(docs, "mix")
-    times = (mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("taken div size")).cast("int").alias("times"))
-             .select(F.struct("doc_id", "times").alias(mix)))
-    return docs.join(times, F.col("doc_id").eqNullSafe(F.col(mix)["doc_id"])).select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col(mix)["times"])).alias(unused(docs, "copy")))
+    key, mix = unused(docs, "key"), unused(docs, "mix")
+    rows, repeats = keyed(docs, key)
+    taken = F.when(F.col("size") > 0, F.expr("try_divide(taken, size)")).otherwise(0).cast("int")
+    times = (mix_sources(rows.select(F.col(key).alias("doc_id"), "source", "text")).groupBy("doc_id")
+             .agg(F.sum(taken).cast("int").alias("times"), F.count(F.lit(1)).alias("rows")).where("times > 0")
+             .select(F.col("doc_id").alias(key), F.struct("times", "rows").alias(mix)))
+    every = merged(rows, key, repeats).join(times, key).select(*docs.columns, mix, F.explode(F.sequence(F.lit(0), F.col(mix)["times"] - 1)).alias(key))
+    return every.select(*docs.columns, (F.floor(F.col(key) / F.col(mix)["rows"]) + 1).cast("int").alias(unused(docs, "copy")))
 
 
 STAGES = [
