@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from tillroll.operators.basics import top_n_per_group
 
 DIMENSIONS_AT_ONCE = 16
-CANDIDATES, QUERIES = 16_384, 512  # vectors that meet in one task
+# Vectors that meet in one task. Each side is copied once per block of the other, so equal blocks move the least data;
+# at 1,000 dimensions these take 130 MB a side.
+CANDIDATES = QUERIES = 16_384
 
 
 def _integers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
