@@ -1,12 +1,15 @@
 """Alerts for silent devices over restarts and late lines, and purchase paths against a count of all sequences. All rows are made up."""
 
 import datetime as dt
+import glob
 import random
 from collections import defaultdict
+from urllib.parse import urlparse
 
 import pytest
 
 from tillroll.plans.purchase_paths import category_purchases, customer_purchase_paths
+from tillroll.session import work_dir
 from tillroll.streaming import read_silence_alerts, start_silence_alerts
 
 START = dt.datetime(2014, 1, 1)
@@ -59,3 +62,12 @@ def test_paths_equal_a_count_of_all_sequences(spark, max_gap):
     got = customer_purchase_paths(category_purchases(orders, items, products), min_share=0.2, min_customers=3, max_gap=max_gap).collect()
     assert {x.path: tuple(x[1:]) for x in got} == expected and len(got) == len(expected) > 3
     assert customer_purchase_paths(category_purchases(orders.limit(0), items, products)).count() == 0
+
+
+def test_only_the_purchases_are_stored_however_many_paths_there_are(spark):
+    bought = spark.createDataFrame([(c, cat, d) for c in range(3) for cat in range(3) for d in (1, 2, 3, 4)], "customer long, category long, day int")
+    work_dir(spark)
+    stored = lambda: set(glob.glob(f"{urlparse(spark.sparkContext.getCheckpointDir()).path}/rdd-*"))
+    before = stored()
+    assert customer_purchase_paths(bought, min_customers=3).count() == 3**2 + 3**3 + 3**4
+    assert len(stored() - before) == 1
