@@ -138,6 +138,14 @@ def test_association_rules_equal_counting_all_sets(spark):
     assert suggestions.sku_association_rules(pairs.limit(0)).isEmpty()
 
 
+def test_association_rules_do_not_depend_on_how_many_orders_a_task_holds(spark, monkeypatch):
+    pairs = spark.createDataFrame([(str(i), s) for i in range(30) for s in "abcd"[i % 3:]], "order_id string, sku string")
+    rules = lambda: sorted(map(tuple, suggestions.sku_association_rules(pairs).collect()))
+    expected = rules()
+    monkeypatch.setattr(suggestions, "BASKETS_PER_TASK", 4)
+    assert rules() == expected and len(expected) == 28
+
+
 @pytest.mark.parametrize("k, spots, areas", [(3, [(0, 0), (0, 0), (1, 1)], 2), (2, [(i % 7, i % 5) for i in range(99)], 2),
                                              (1, [(0, 0), (2, 2)], 1), (4, [], 0), (3, [(0, 0)] * 50 + [(5, 5), (9, 0)], 3)])
 def test_areas_lie_at_the_mean_of_their_positions(spark, k, spots, areas):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +11,14 @@ from tillroll.functions.dates import day_of
 from tillroll.operators import bounded_broadcast, top_n_per_group
 from tillroll.plans.order_skus import listed_skus
 from tillroll.plans.retail import items_once, orders_once
+from tillroll.session import work_dir
 
 # Weight, in products, of everybody's taste in categories against a customer's own.
 SHARED_TASTE = 10
 
+# Orders whose SKU sets one task counts at a time.
+BASKETS_PER_TASK = 250_000
+
 
 def purchases(customers: DataFrame, orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """First day on which each customer bought each product; every reference must exist."""
@@ -86,16 +91,29 @@ def sku_association_rules(pairs: DataFrame, min_orders: int = 5, min_support: fl
                           min_confidence: float = 0.1) -> DataFrame:
     """Rules "orders with these SKUs also hold that one" from ``(order_id, sku)`` pairs, all limits inclusive.
 
-    FP-growth finds the SKU sets that enough orders hold. Each set then meets
-    the counts of its parts, so confidence and lift rest on whole numbers.
+    SKU sets grow by one SKU a round, within the orders that hold them, and only sets
+    that enough orders hold grow on. Nothing but counts per set leaves an order's task.
+    Confidence and lift rest on whole numbers.
     """
-    baskets = listed_skus(pairs).groupBy("order_id").agg(F.collect_set("sku").alias("items"))
-    orders = baskets.count()
-    share = max(min_orders / orders, min_support) if orders else 1.0
-    # A hair below the limit, so that rounding loses no set; the exact limits follow.
-    found = FPGrowth(itemsCol="items", minSupport=min(1.0, share) * (1 - 1e-9)).fit(baskets).freqItemsets
-    sets = (found.where((F.col("freq") >= min_orders) & (F.col("freq") / F.lit(orders) >= min_support))
-            .select(F.array_sort("items").alias("items"), F.col("freq").alias("orders")))
+    work_dir(pairs.sparkSession)
+    listed = listed_skus(pairs).select("order_id", "sku").distinct()
+    orders = listed.select("order_id").distinct().count()
+    enough = (F.col("orders") >= min_orders) & (F.col("orders") / F.lit(orders) >= min_support)
+    single = listed.groupBy("sku").agg(F.count(F.lit(1)).alias("orders")).where(enough).checkpoint()
+    baskets = (listed.join(bounded_broadcast(single.select("sku")), "sku", "left_semi").repartition(1 + orders // BASKETS_PER_TASK, "order_id")
+               .groupBy("order_id").agg(F.array_sort(F.collect_set("sku")).alias("rest")).select("rest").checkpoint())
+
+    def grown(held: DataFrame) -> DataFrame:
+        return (held.select("items", "rest", F.posexplode("rest").alias("at", "sku"))
+                .select(F.concat("items", F.array("sku")).alias("items"), F.expr("slice(rest, at + 2, size(rest))").alias("rest")))
+
+    found = [single.select(F.array("sku").alias("items"), "orders")]
+    held = grown(baskets.withColumn("items", F.array().cast("array<string>")))
+    while not found[-1].isEmpty():
+        held = grown(held)
+        found.append(held.groupBy("items").agg(F.count(F.lit(1)).alias("orders")).where(enough).checkpoint())
+        held = held.join(bounded_broadcast(found[-1].select("items")), "items", "left_semi")
+    sets = reduce(DataFrame.unionByName, found)
     rules = (sets.where(F.size("items") > 1).select("items", "orders", F.explode("items").alias("consequent"))
              .select(F.array_remove("items", F.col("consequent")).alias("items"), "consequent", "orders"))
     confidence = F.col("orders") / F.col("with_antecedent")
