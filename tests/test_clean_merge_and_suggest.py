@@ -164,6 +164,21 @@ def test_any_report_may_be_given(spark):
     assert sales_report.run_report(spark, {"orders": frame}, "SELECT count(*) FROM orders").first()[0] == 1
 
 
+def test_subtotals_count_an_order_once_and_keep_no_order_ids(spark):
+    report = sales_report.run_report(spark, {
+        "orders": orders(spark, (1, "2013-01-05", 1, "CLOSED"), (1, "2013-01-05", 1, "CLOSED"), (2, "2014-01-05", 1, "CLOSED"), (3, "?", 1, "CLOSED")),
+        "order_items": spark.createDataFrame([(i, o, p, 1, 2.0, 2.0) for i, (o, p) in enumerate([(1, 1), (1, 2), (1, 3), (1, 3), (2, 3), (3, 1), (3, 2), (4, 1)])] * 2, schemas.ORDER_ITEMS),
+        "products": spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "product_id long, product_category_id long"),
+        "categories": spark.createDataFrame([(10, 1), (20, 1), (30, 2)], "category_id long, category_department_id long")})
+    rows = {tuple(r)[:4]: tuple(r)[4:] for r in report.collect()}
+    assert rows[0, None, None, None] == (3, 7, 14.0)
+    assert {k[1]: v for k, v in rows.items() if k[0] == 1} == {2013: (1, 4, 8.0), 2014: (1, 1, 2.0), None: (1, 2, 4.0)}
+    assert {k[1:3]: v[0] for k, v in rows.items() if k[0] == 2} == {(2013, 1): 1, (2013, 2): 1, (2014, 2): 1, (None, 1): 1}
+    assert len(rows) == 14 and rows[3, 2013, 2, 30] == (1, 2, 4.0)
+    copied = [x for x in report._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in x]
+    assert copied and not any("order_id" in x for x in copied)
+
+
 def test_items_count_on_their_orders_day_whichever_comes_first(spark, scratch):
     def arrive(name, rows, schema):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
