@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tillroll.plans.formats import same_multiset
 from tillroll.plans import exports
 from tillroll.sinks.files import write_delimited, write_files
 from tillroll.sources.files import read_table_file
@@ -111,3 +112,16 @@ def test_enriched_lines_are_partitioned_by_month(spark, scratch):
     folders = sorted(d for d in os.listdir(f"{scratch}/wide") if d.startswith("order_month="))
     months = sorted({r.order_month for r in back.select("order_month").collect()})
     assert folders == [f"order_month={m}" for m in months]
+
+
+def test_tables_are_compared_without_moving_their_rows(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "a long, b long, c string")
+    left = table((1, None, "x"), (None, 1, ""), (1, None, "x"))
+    same = lambda *rows: tuple(same_multiset(left, table(*rows)).first())
+    assert same((None, 1, ""), (1, None, "x"), (1, None, "x")) == (3, 3, True)
+    assert same((None, 1, ""), (None, 1, ""), (1, None, "x")) == (3, 3, False)
+    assert same((None, 1, ""), (None, 1, "x"), (1, None, "x")) == (3, 3, False)
+    assert same((None, 1, None), (1, None, "x"), (1, None, "x")) == (3, 3, False)
+    assert same((None, 1, ""), (1, None, "x")) == (3, 2, False)
+    assert same() == (3, 0, False) and tuple(same_multiset(table(), table()).first()) == (0, 0, True)
+    assert "hashpartitioning" not in same_multiset(left, left)._jdf.queryExecution().executedPlan().toString()

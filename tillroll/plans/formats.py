@@ -81,20 +81,27 @@ def rendered_lines(df: DataFrame) -> DataFrame:
     return df.select(join_fields("\t", *df.columns).alias("value"))
 
 
+def multiset_digest(df: DataFrame) -> DataFrame:
+    """One row: the number of ``rows`` and a ``digest`` of them that does not depend on their order.
+
+    Each row has two 64-bit hashes of all its values, nulls marked, and the digest
+    holds their exact sums. So each task sends one row, however many it reads.
+    """
+    values = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
+    total = lambda *salt: F.coalesce(F.sum(F.xxhash64(*salt, *values).cast("decimal(20,0)")), F.lit(0).cast("decimal(30,0)"))
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.struct(total().alias("a"), total(F.lit("b")).alias("b")).alias("digest"))
+
+
 def same_multiset(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row: ``rows_left``, ``rows_right`` and ``same`` (equal as multisets), from one shuffle.
+    """One row: ``rows_left``, ``rows_right`` and ``same`` (equal as multisets), without a shuffle of the rows.
 
-    Rows of both sides are tagged +1 / -1 and grouped by all columns; the
-    sides agree exactly when every group's tags cancel. Nulls group together.
+    Sides whose digests differ are different. Different sides have equal digests
+    only if two independent 64-bit sums agree by chance.
     """
-    tagged = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
-    per_row = tagged.groupBy(*left.columns).agg(F.sum("_side").alias("_net"),
-                                        F.sum(F.when(F.col("_side") > 0, 1).otherwise(0)).alias("_l"),
-                                        F.sum(F.when(F.col("_side") < 0, 1).otherwise(0)).alias("_r"))
-    return per_row.agg(F.coalesce(F.sum("_l"), F.lit(0)).cast("long").alias("rows_left"),
-                       F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("rows_right"),
-                       F.coalesce(F.max(F.abs("_net")), F.lit(0)).alias("_worst")) \
-        .select("rows_left", "rows_right", (F.col("_worst") == 0).alias("same"))
+    one, other = multiset_digest(left), multiset_digest(right.select(*left.columns))
+    return (one.select(F.col("rows").alias("rows_left"), F.col("digest").alias("_left"))
+            .crossJoin(other.select(F.col("rows").alias("rows_right"), F.col("digest").alias("_right")))
+            .select("rows_left", "rows_right", ((F.col("rows_left") == F.col("rows_right")) & (F.col("_left") == F.col("_right"))).alias("same")))
 
 
 def _round_trip_one(spark: SparkSession, table: str, df: DataFrame, fmt: str, codec: str,
