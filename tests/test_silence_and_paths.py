@@ -6,11 +6,13 @@ import random
 from collections import defaultdict
 from urllib.parse import urlparse
 
+import pandas as pd
 import pytest
 
 from tillroll.plans.purchase_paths import category_purchases, customer_purchase_paths
 from tillroll.session import work_dir
 from tillroll.streaming import read_silence_alerts, start_silence_alerts
+from tillroll.streaming.silence import joined, runs_of
 
 START = dt.datetime(2014, 1, 1)
 day = lambda d: START + dt.timedelta(days=d)
@@ -37,6 +39,14 @@ def test_silence_is_reported_and_corrected(spark, scratch):
     assert arrive("6", ("d", 30)) == [("a", 20, None), ("b", 15, None), ("c", 1, 20.5), ("c", 20.5, None)]
 
 
+def test_runs_of_one_device_are_joined_like_those_of_many():
+    r = random.Random(3)
+    for _ in range(200):
+        runs = sorted((s, s + r.randrange(9)) for s in r.choices(range(60), k=r.randrange(1, 9)))
+        many = runs_of(pd.DataFrame(runs, columns=["start", "end"]).assign(device_id="a"), 7)
+        assert joined(runs, 7) == (many["start"].tolist(), many["end"].tolist())
+
+
 @pytest.mark.parametrize("max_gap", [60, 7])
 def test_paths_equal_a_count_of_all_sequences(spark, max_gap):
     r = random.Random(8)
